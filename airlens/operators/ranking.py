@@ -31,7 +31,7 @@ def exclude_flagged_cities(daily: DataFrame, threshold: float = SENSOR_ERROR_THR
 def city_summary(daily: DataFrame) -> DataFrame:
     """Per city: exact unweighted mean of daily means, largest maximum, days.
 
-    ``_mean`` keeps the unrounded mean for ranking.
+    ``_mean`` keeps the unrounded mean for ranking and ``_max`` the raw maximum.
     """
     return daily.groupBy("city").agg(
         decimal_mean("avg_pm25").alias("_mean"),
@@ -47,7 +47,8 @@ def global_rank(df: DataFrame, key: Column, name: str, partitions: int | None =
     rows are range-partitioned by the key (equal keys share a partition), each
     partition ranks its own rows, and each rank is shifted by the number of
     rows in the partitions before it. Those offsets form a table with one row
-    per partition, which is the only broadcast.
+    per partition, which is the only broadcast. Range partitioning samples its
+    input in a separate pass, so callers should pass a materialised input.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,12 +69,25 @@ def global_rank(df: DataFrame, key: Column, name: str, partitions: int | None =
 def city_ranking(daily: DataFrame, threshold: float = SENSOR_ERROR_THRESHOLD) -> DataFrame:
     """Cities never flagged, ranked dirtiest first by mean daily PM2.5.
 
+    A city is flagged when its largest daily maximum is above ``threshold``, so
+    the exclusion of ``exclude_flagged_cities`` is decided on the per-city
+    summary, one row per city, with the same ``NOT IN`` rules for NULL. The
+    summary is checkpointed to the shared folder: it is small, and both the
+    NULL rules and the range partitioning of the rank read it again.
+
     Means and maxima are shown to 2 places (halves away from zero); the rank
     uses the unrounded mean, NULL means first, ties share a rank and the next
     rank skips.
     """
-    summary = city_summary(exclude_flagged_cities(daily, threshold))
-    ranked = global_rank(summary, F.col("_mean").desc_nulls_first(), "pollution_rank")
+    summary = city_summary(daily).withColumn(
+        "_flagged", F.coalesce(F.col("_max") > F.lit(threshold), F.lit(False))
+    ).checkpoint()
+    any_flagged = summary.agg(F.count_if("_flagged") > 0).scalar()
+    null_flagged = summary.agg(F.count_if(F.col("_flagged") & F.col("city").isNull()) > 0).scalar()
+    kept = summary.where(
+        ~F.col("_flagged") & ~null_flagged & (F.col("city").isNotNull() | ~any_flagged)
+    )
+    ranked = global_rank(kept, F.col("_mean").desc_nulls_first(), "pollution_rank")
     return ranked.select(
         "city",
         round_half_away("_mean", 2).alias("overall_avg_pm25"),

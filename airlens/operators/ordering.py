@@ -15,7 +15,8 @@ def fill_down(df: DataFrame, order_col: str, value_col: str, out_col: str, parti
     which is the only broadcast.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    # Materialised once, so every branch below sees the same partition ids.
+    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id()).checkpoint()
     upto = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(upto))
     last_per_part = ranged.where(F.col(value_col).isNotNull()).groupBy("_part").agg(

@@ -47,12 +47,13 @@ def global_rank(df: DataFrame, key: Column, name: str, partitions: int | None =
     rows are range-partitioned by the key (equal keys share a partition), each
     partition ranks its own rows, and each rank is shifted by the number of
     rows in the partitions before it. Those offsets form a table with one row
-    per partition, which is the only broadcast. Range partitioning samples its
-    input in a separate pass, so callers should pass a materialised input.
+    per partition, which is the only broadcast. The partitioned rows are
+    checkpointed with their partition id, so the ranks and the offsets are
+    computed from one and the same layout.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_part").orderBy(key)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -72,8 +73,8 @@ def city_ranking(daily: DataFrame, threshold: float = SENSOR_ERROR_THRESHOLD) ->
     A city is flagged when its largest daily maximum is above ``threshold``, so
     the exclusion of ``exclude_flagged_cities`` is decided on the per-city
     summary, one row per city, with the same ``NOT IN`` rules for NULL. The
-    summary is checkpointed to the shared folder: it is small, and both the
-    NULL rules and the range partitioning of the rank read it again.
+    summary (one row per city) is checkpointed, because the NULL rules and the
+    rank read it again.
 
     Means and maxima are shown to 2 places (halves away from zero); the rank
     uses the unrounded mean, NULL means first, ties share a rank and the next

@@ -102,8 +102,8 @@ def _lat_cell(lat: Column, cell: float) -> Column:
     return F.floor(lat / F.lit(cell))
 
 
-def _lon_cell(lon: Column, cell: float, n_lon: int) -> Column:
-    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(cell)), F.lit(n_lon))
+def _lon_cell(lon: Column, width: float, n_lon: int) -> Column:
+    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(width)), F.lit(n_lon))
 
 
 def stations_near(stations: DataFrame, cities: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
@@ -113,11 +113,13 @@ def stations_near(stations: DataFrame, cities: DataFrame, radius_m: float = DEFA
     Rows without coordinates never match.
     """
     cell = _cell_deg(radius_m)
+    # Longitude cells divide 360° exactly, so cell indices wrap at ±180°.
     n_lon = math.ceil(360.0 / cell)
+    width = 360.0 / n_lon
     st = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "*",
         _lat_cell(F.col("lat"), cell).alias("_cy"),
-        _lon_cell(F.col("lon"), cell, n_lon).alias("_cx"),
+        _lon_cell(F.col("lon"), width, n_lon).alias("_cx"),
     )
     c = cities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "city", F.col("lat").alias("_clat"), F.col("lon").alias("_clon")
@@ -128,8 +130,8 @@ def stations_near(stations: DataFrame, cities: DataFrame, radius_m: float = DEFA
     max_abs_lat = F.greatest(F.abs(lat_lo), F.abs(lat_hi))
     polar = max_abs_lat >= F.lit(89.9)
     dlon = rdeg / F.cos(F.radians(F.least(max_abs_lat, F.lit(89.9))))
-    x_lo = F.floor((F.col("_clon") - dlon + F.lit(180.0)) / rdeg)
-    x_hi = F.floor((F.col("_clon") + dlon + F.lit(180.0)) / rdeg)
+    x_lo = F.floor((F.col("_clon") - dlon + F.lit(180.0)) / F.lit(width))
+    x_hi = F.floor((F.col("_clon") + dlon + F.lit(180.0)) / F.lit(width))
     x_lo = F.when(polar, F.lit(0)).otherwise(x_lo)
     x_hi = F.when(polar, F.lit(n_lon - 1)).otherwise(F.least(x_hi, x_lo + F.lit(n_lon - 1)))
     centre_cells = (

@@ -47,9 +47,9 @@ def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_with_new_ids(df: DataFrame, store: RunStore, table: str, run_id: str, schema: T.StructType) -> int:
     """Append rows as one run, stamping ids above every committed id and one insertion time."""
-    top = store.read_all(table, schema).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    top = store.max_id(table, schema, exclude_run=run_id)
     stamped = df.select(
-        (top + 1 + F.monotonically_increasing_id()).alias("id"), *df.columns, F.localtimestamp().alias("inserted_at")
+        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), *df.columns, F.localtimestamp().alias("inserted_at")
     ).select(*schema.fieldNames())
     store.write(stamped, table, run_id)
     return _count(store, table, run_id)

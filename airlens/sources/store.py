@@ -69,13 +69,22 @@ class RunStore:
                 return []
             raise
 
-    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
-        """Every committed run of an appended table."""
-        runs = self._committed_runs(table)
+    def read_all(self, table: str, schema: T.StructType, exclude_run: str | None = None) -> DataFrame:
+        """Every committed run of an appended table, optionally but one."""
+        runs = [r for r in self._committed_runs(table) if r != exclude_run]
         if not runs:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.run_path(table, r) for r in runs])
 
+    def max_id(self, table: str, schema: T.StructType, exclude_run: str | None = None) -> int:
+        """Largest ``id`` committed so far (0 if none), computed now.
+
+        A run that is being rewritten is left out, so a replay assigns the same
+        ids again and never reads the folder it overwrites.
+        """
+        top = self.read_all(table, schema, exclude_run).agg(F.max("id")).first()[0]
+        return int(top or 0)
+
     def read_latest(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed run of a replaced table."""
         runs = self._committed_runs(table)

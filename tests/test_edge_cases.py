@@ -15,6 +15,7 @@ from airlens.operators import quality as Q
 from airlens.operators import ranking as R
 from airlens.operators import weather as W
 from airlens.schemas import RAW_AIR_QUALITY, RAW_WEATHER
+from tests.helpers import as_bag
 
 DAY = dt.datetime(2026, 6, 1, 10, 0)
 
@@ -106,7 +107,7 @@ def test_global_rank_matches_window_rank(spark):
     df = df.union(spark.createDataFrame([(5000, None)], "id long, v double"))
     ours = R.global_rank(df, F.col("v").desc_nulls_first(), "r", partitions=7)
     ref = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_first())))
-    assert sorted(ours.collect()) == sorted(ref.collect())
+    assert as_bag(ours.collect()) == as_bag(ref.collect())
 
 
 def weather_raw(spark, rows):
@@ -254,4 +255,4 @@ def test_fill_down_matches_window(spark):
     ours = fill_down(df, "id", "m", "f", partitions=9)
     w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     ref = df.withColumn("f", F.last("m", ignorenulls=True).over(w))
-    assert sorted(ours.collect()) == sorted(ref.collect())
+    assert as_bag(ours.collect()) == as_bag(ref.collect())

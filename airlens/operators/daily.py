@@ -81,6 +81,14 @@ def city_pollution_trends(raw_air: DataFrame, threshold: float = SENSOR_ERROR_TH
     return flag_sensor_errors(daily_pm25(stage_readings(raw_air)), threshold)
 
 
+def order_by_city_date(df: DataFrame) -> DataFrame:
+    """Presentation order of the daily tables: city, then date, NULLs last.
+
+    Apply it to outputs only; a sort inside a pipeline is wasted work.
+    """
+    return df.orderBy(F.col("city").asc_nulls_last(), F.col("reading_date").asc_nulls_last())
+
+
 def aqi_categories(trends: DataFrame) -> DataFrame:
     """Band of each city-day's unrounded mean; flagged days are kept."""
     return trends.select(

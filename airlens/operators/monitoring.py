@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 DEFAULT_MIN_LAG_HOURS = 24
 DEFAULT_MAX_GAP_HOURS = 2
 
-# Relative standard deviation for the distinct-reading estimate. At 1% the
-# 5% error bound holds with far more than 95% probability.
-APPROX_RSD = 0.01
+# Relative standard deviation of the distinct-reading estimate: 5% is 2.5
+# standard deviations, so the 5% bound holds with about 99% probability.
+APPROX_RSD = 0.02
 
 
 def _hours_between(later, earlier):

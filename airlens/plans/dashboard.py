@@ -22,8 +22,10 @@ def _clean(spark: SparkSession, tables_dir: str, since: str) -> DataFrame:
 
 
 def recent_trends(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Daily city rows since ``since``, flagged days included."""
-    return _recent(spark, tables_dir, since)
+    """Daily city rows since ``since``, flagged days included, by city and date."""
+    from airlens.operators.daily import order_by_city_date
+
+    return order_by_city_date(_recent(spark, tables_dir, since))
 
 
 def current_status(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:

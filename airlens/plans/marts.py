@@ -34,18 +34,20 @@ def daily_city_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_pollution_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily city figures with the likely-sensor-error flag."""
-    return _trends(spark, tables_dir)
+    """Daily city figures with the likely-sensor-error flag, by city and date."""
+    return D.order_by_city_date(_trends(spark, tables_dir))
 
 
 def aqi_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Air-quality band of every city-day, flagged days kept."""
-    return D.aqi_categories(_trends(spark, tables_dir))
+    """Air-quality band of every city-day, flagged days kept, by city and date."""
+    return D.order_by_city_date(D.aqi_categories(_trends(spark, tables_dir)))
 
 
 def city_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Never-flagged cities ranked by mean daily PM2.5, dirtiest first."""
-    return R.city_ranking(daily_city_pm25(spark, tables_dir))
+    from pyspark.sql import functions as F
+
+    return R.city_ranking(daily_city_pm25(spark, tables_dir)).orderBy("pollution_rank", F.col("city").asc_nulls_last())
 
 
 def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +56,10 @@ def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pollution_weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unflagged city-days joined to same-day weather, with a pattern label."""
-    return W.pollution_weather_correlation(_trends(spark, tables_dir), _raw_weather(spark, tables_dir))
+    """Unflagged city-days joined to same-day weather, with a pattern label, by city and date."""
+    return D.order_by_city_date(
+        W.pollution_weather_correlation(_trends(spark, tables_dir), _raw_weather(spark, tables_dir))
+    )
 
 
 def flagged_cities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,16 +45,42 @@ def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_latest("snapshot_outcome")
 
 
-def append_with_new_ids(df: DataFrame, store: RunStore, table: str, run_id: str, schema: T.StructType) -> int:
+def append_with_new_ids(
+    df: DataFrame, store: RunStore, table: str, run_id: str, schema: T.StructType, inserted_at: str | None = None
+) -> int:
     """Append rows as one run, stamping ids above every committed id and one insertion time."""
     top = store.max_id(table, schema, exclude_run=run_id)
+    stamp = F.lit(inserted_at).cast("timestamp_ntz") if inserted_at else F.localtimestamp()
     stamped = df.select(
-        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), *df.columns, F.localtimestamp().alias("inserted_at")
+        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), *df.columns, stamp.alias("inserted_at")
     ).select(*schema.fieldNames())
     store.write(stamped, table, run_id)
     return _count(store, table, run_id)
 
 
+def append_air_readings(df: DataFrame, target: str, inserted_at: str | None = None) -> int:
+    """Append (city, location_id, value, recorded_at) rows to the raw air table under ``target``.
+
+    Every row is appended, repeats included; the run is one commit.
+    """
+    from airlens.schemas import RAW_AIR_QUALITY
+
+    store, run_id = RunStore(df.sparkSession, target), new_run_id()
+    n = append_with_new_ids(df.select(*AIR_COPY_COLUMNS), store, "raw_air_quality", run_id, RAW_AIR_QUALITY, inserted_at)
+    store.commit(run_id, {"raw_air_quality": n})
+    return n
+
+
+def append_weather_readings(df: DataFrame, target: str, inserted_at: str | None = None) -> int:
+    """Append the six weather columns to the raw weather table under ``target``, as one commit."""
+    from airlens.schemas import RAW_WEATHER
+
+    store, run_id = RunStore(df.sparkSession, target), new_run_id()
+    n = append_with_new_ids(df.select(*WEATHER_COPY_COLUMNS), store, "raw_weather", run_id, RAW_WEATHER, inserted_at)
+    store.commit(run_id, {"raw_weather": n})
+    return n
+
+
 def copy_raw_tables(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Copy both raw tables without ids and insertion stamps; commit both together.
 

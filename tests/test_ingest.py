@@ -212,3 +212,34 @@ def test_grid_join_equals_brute_force(spark):
         if haversine(clat, clon, slat, slon) <= 25_000
     }
     assert got == expected and len(expected) > 50
+
+
+def test_sensor_and_latest_parsers_with_semi_join(spark):
+    station = station_doc([(1, 2, "pm25"), (3, 1, "pm10")])
+    latest = latest_doc([
+        (3, 70.0, "2026-06-24T20:30:00Z", "2026-06-25T02:00:00+05:30"),
+        (1, 41.5, "2026-06-24T19:30:00Z", "2026-06-25T01:00:00+05:30"),
+    ])
+    polls = spark.createDataFrame([(1, 7, T0, station, latest)], AIR_POLLS)
+    sensors = I.parse_station_sensors(polls)
+    readings = I.parse_latest_readings(polls)
+    assert {(r.sensor_id, r.parameter) for r in sensors.collect()} == {(1, "pm25"), (3, "pm10")}
+    kept = I.readings_for_sensors(readings, sensors).collect()
+    assert [(r.sensor_id, r.pos) for r in kept] == [(1, 1)]
+
+
+def test_append_readings_stamps_one_time_per_run(spark, tmp_path):
+    from airlens.plans.storage import append_air_readings
+    from airlens.schemas import RAW_AIR_QUALITY
+    from airlens.sources.store import RunStore
+
+    rows = spark.createDataFrame(
+        [("Alpha", 7, Decimal("1.5"), T0), ("Alpha", 7, Decimal("1.5"), T0)],
+        "city string, location_id long, value decimal(18,6), recorded_at timestamp_ntz",
+    )
+    target = str(tmp_path / "raw")
+    assert append_air_readings(rows, target, "2026-06-25 03:00:00") == 2
+    append_air_readings(rows, target)
+    stored = RunStore(spark, target).read_all("raw_air_quality", RAW_AIR_QUALITY)
+    assert stored.count() == 4 and stored.select("id").distinct().count() == 4
+    assert stored.select("inserted_at").distinct().count() == 2

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 DEFAULT_MIN_LAG_HOURS = 24
 DEFAULT_MAX_GAP_HOURS = 2
 
-# Relative standard deviation of the distinct-reading estimate: 5% is 2.5
-# standard deviations, so the 5% bound holds with about 99% probability.
-APPROX_RSD = 0.02
+# Size of the distinct-reading sketch: 2^14 buckets, a relative standard error
+# of about 0.8%, so a 5% error is over six standard errors. While a city has few
+# readings the sketch keeps exact 26-bit coupons instead of buckets.
+SKETCH_LG_K = 14
 
 
 def _hours_between(later, earlier):
@@ -18,22 +19,19 @@ def _hours_between(later, earlier):
     return micros.cast("double") / F.lit(3_600_000_000.0)
 
 
-def approx_distinct_readings(raw_air: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per city: exact row count and a HyperLogLog++ estimate of distinct readings.
+def approx_distinct_readings(raw_air: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per city: exact row count and a HyperLogLog estimate of distinct readings.
 
-    A reading is (location_id, value, recorded_at) with NULLs equal; NULL
-    parts are replaced by a marker so they count as a value. The sketch is
-    merged map-side, so the shuffle carries one small sketch per task and city.
+    A reading is (location_id, value, recorded_at) with NULLs equal: each row is
+    reduced to a 64-bit hash of the three values as one struct (a NULL field
+    leaves its position out of the hash), and the hashes feed a DataSketches
+    HLL sketch per city. Sketches merge map-side, so the shuffle carries one
+    small sketch per task and city, however many rows a city has.
     """
-    reading = F.concat_ws(
-        "\u0001",
-        F.coalesce(F.col("location_id").cast("string"), F.lit("\u0000")),
-        F.coalesce(F.col("value").cast("string"), F.lit("\u0000")),
-        F.coalesce(F.col("recorded_at").cast("string"), F.lit("\u0000")),
-    )
+    reading = F.xxhash64(F.struct("location_id", "value", "recorded_at"))
     return raw_air.groupBy("city").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(reading, rsd).cast("double").alias("distinct_readings_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(reading, lg_k)).cast("double").alias("distinct_readings_est"),
     )
 
 

@@ -81,3 +81,22 @@ def test_invariants_on_the_whole_tables(spark, sf001):
     assert as_bag(trends.collect()) == as_bag(again.collect())
     plan = trends._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_distinct_reading_estimate_within_five_percent(spark, data_root):
+    from airlens.operators.monitoring import approx_distinct_readings
+
+    for folder in ("sf0.01", "odd"):
+        raw = read_table(spark, f"{data_root}/{folder}", "raw_air_quality")
+        est = {r.city: (r.rows, r.distinct_readings_est) for r in approx_distinct_readings(raw).collect()}
+        exact = {
+            r.city: (r.rows, r.n)
+            for r in raw.groupBy("city").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_distinct(F.struct("location_id", "value", "recorded_at")).alias("n"),
+            ).collect()
+        }
+        assert est.keys() == exact.keys()
+        for city, (rows, n) in exact.items():
+            assert est[city][0] == rows
+            assert abs(est[city][1] - n) <= 0.05 * n

@@ -256,3 +256,9 @@ def test_fill_down_matches_window(spark):
     w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     ref = df.withColumn("f", F.last("m", ignorenulls=True).over(w))
     assert as_bag(ours.collect()) == as_bag(ref.collect())
+
+
+def test_day_index_keeps_gaps(spark):
+    clean = clean_series(spark, {"A": [(0, 10), (1, 20), (3, 40)], "B": [(2, 5)]})
+    got = {(r.city, r.day_num) for r in FC.day_index(clean).collect()}
+    assert got == {("A", 0), ("A", 1), ("A", 3), ("B", 0)}

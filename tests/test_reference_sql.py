@@ -13,7 +13,7 @@ JOBS = {
         "staged_air_quality", "daily_city_pm25", "city_pollution_trends", "aqi_categories", "city_ranking",
         "daily_weather", "pollution_weather_correlation", "flagged_cities", "band_day_counts",
         "daily_band_city_counts", "daily_pm25_distinct", "pattern_counts", "city_pattern_counts",
-        "weather_overview", "unmatched_city_days", "check_not_null", "check_non_negative",
+        "weather_overview", "weather_correlations", "city_weather_correlations", "unmatched_city_days", "check_not_null", "check_non_negative",
         "check_flag_consistency",
     ]},
     **{n: getattr(dashboard, n) for n in [

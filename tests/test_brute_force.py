@@ -199,3 +199,32 @@ def test_snapshot_equals_plain_python(spark, data_root, folder):
         ok = len(f) == len(kinds) and all(_fits(v, k) for v, k in zip(f, kinds))
         expected.add((no, section, ok, int(f[0]) if ok else None, (None if f[1] == "\\N" else f[1]) if ok else None))
     assert set(map(tuple, storage.load_snapshot(spark, tables).collect())) == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_silent_stations_equal_plain_python(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    con = duck(tables)
+    best, _ = expected_catalog(con)
+    (as_of,) = con.execute("SELECT max(fetched_at) FROM station_listings").fetchone()
+    cutoff = as_of - dt.timedelta(days=7)
+    expected = set()
+    for sid, s in best.items():
+        if not any((x.get("parameter") or {}).get("id") == 2 for x in s.get("sensors") or []):
+            continue
+        seen = _last_seen(s)
+        if seen is None or seen < cutoff:
+            days = None if seen is None else math.floor((as_of - seen).total_seconds() / 86400)
+            expected.add((sid, s.get("locality"), seen, days))
+    assert set(map(tuple, stations.silent_stations(spark, tables).collect())) == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reject_summary_equals_plain_python(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    _, _, rejects = expected_ingestion(duck(tables))
+    counts = {}
+    for feed, _, _, reason in rejects:
+        counts[(feed, reason)] = counts.get((feed, reason), 0) + 1
+    got = {(r.feed, r.reason): r.polls for r in ingestion.reject_summary(spark, tables).collect()}
+    assert got == counts

@@ -100,3 +100,23 @@ def test_distinct_reading_estimate_within_five_percent(spark, data_root):
         for city, (rows, n) in exact.items():
             assert est[city][0] == rows
             assert abs(est[city][1] - n) <= 0.05 * n
+
+
+def test_stored_job_counts_equal_the_queries(spark, sf001, tmp_path):
+    from airlens.plans import dashboard, marts
+    from airlens.operators.quality import NOT_NULL_COLUMNS
+
+    built = {r.model: r.rows for r in storage.build_marts(spark, sf001, str(tmp_path / "m")).collect()}
+    assert built == {name: getattr(marts, name)(spark, sf001).count() for name in storage.MART_ORDER}
+    panels = {r.panel: r.rows for r in storage.refresh_dashboard_tables(spark, sf001, str(tmp_path / "d")).collect()}
+    def panel(name):
+        return getattr(dashboard, name, None) or getattr(marts, name)
+
+    assert panels == {name: panel(name)(spark, sf001).count() for name in storage.PANEL_ORDER}
+    tests = {r.check_name: (r.failures, r.passed) for r in storage.run_quality_tests(spark, sf001, str(tmp_path / "q")).collect()}
+    nulls = marts.check_not_null(spark, sf001)
+    for column in NOT_NULL_COLUMNS:
+        n = nulls.where(F.col("check_column") == column).count()
+        assert tests[f"not_null_{column}"] == (n, n == 0)
+    assert tests["no_negative_pm25"][0] == marts.check_non_negative(spark, sf001).count()
+    assert tests["flag_consistency"] == (0, True)

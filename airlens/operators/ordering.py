@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.sources.tables import ensure_checkpoint_dir
+
 
 def fill_down(df: DataFrame, order_col: str, value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the last non-NULL ``value_col`` at or before each row by ``order_col``.
@@ -14,6 +16,7 @@ def fill_down(df: DataFrame, order_col: str, value_col: str, out_col: str, parti
     of the partitions before it. That carry table has one row per partition,
     which is the only broadcast.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Materialised once, so every branch below sees the same partition ids.
     ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id()).checkpoint()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions import decimal_mean, round_half_away
 from airlens.operators.daily import SENSOR_ERROR_THRESHOLD
+from airlens.sources.tables import ensure_checkpoint_dir
 
 
 def exclude_flagged_cities(daily: DataFrame, threshold: float = SENSOR_ERROR_THRESHOLD) -> DataFrame:
@@ -51,6 +52,7 @@ def global_rank(df: DataFrame, key: Column, name: str, partitions: int | None =
     checkpointed with their partition id, so the ranks and the offsets are
     computed from one and the same layout.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id()).checkpoint()
@@ -80,6 +82,7 @@ def city_ranking(daily: DataFrame, threshold: float = SENSOR_ERROR_THRESHOLD) ->
     uses the unrounded mean, NULL means first, ties share a rank and the next
     rank skips.
     """
+    ensure_checkpoint_dir(daily.sparkSession)
     summary = city_summary(daily).withColumn(
         "_flagged", F.coalesce(F.col("_max") > F.lit(threshold), F.lit(False))
     ).checkpoint()

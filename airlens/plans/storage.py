@@ -13,7 +13,7 @@ from airlens.operators import weather as W
 from airlens.plans.dashboard import panel_frames
 from airlens.sources import snapshot as SN
 from airlens.sources.store import RunStore, new_run_id
-from airlens.sources.tables import new_run_dir, read_table
+from airlens.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table
 
 AIR_COPY_COLUMNS = ["city", "location_id", "value", "recorded_at"]
 WEATHER_COPY_COLUMNS = ["city", "temperature", "humidity", "wind_speed", "weather_description", "recorded_at"]
@@ -26,12 +26,13 @@ def _count(store: RunStore, table: str, run_id: str) -> int:
 def import_snapshot(spark: SparkSession, lines: DataFrame, target: str) -> tuple[RunStore, str]:
     """Write the typed rows of both tables, the rejected lines and each line's outcome."""
     store, run_id = RunStore(spark, target), new_run_id()
+    ensure_checkpoint_dir(spark)
     parsed = SN.parse_snapshot(lines).checkpoint()  # read four times below
     counts = {}
     for table in SN.SNAPSHOT_TABLES:
         store.write(SN.snapshot_rows(parsed, table), table, run_id)
         counts[table] = _count(store, table, run_id)
-    store.write(SN.snapshot_rejects(parsed, lines), "snapshot_rejects", run_id)
+    store.write(SN.snapshot_rejects(parsed), "snapshot_rejects", run_id)
     store.write(parsed.select(*SN.OUTCOME_COLUMNS), "snapshot_outcome", run_id)
     counts["snapshot_rejects"] = _count(store, "snapshot_rejects", run_id)
     counts["snapshot_outcome"] = _count(store, "snapshot_outcome", run_id)
@@ -47,15 +48,18 @@ def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_with_new_ids(
     df: DataFrame, store: RunStore, table: str, run_id: str, schema: T.StructType, inserted_at: str | None = None
-) -> int:
-    """Append rows as one run, stamping ids above every committed id and one insertion time."""
-    top = store.max_id(table, schema, exclude_run=run_id)
+) -> tuple[int, int | None]:
+    """Append rows as one run, stamping ids above every committed id and one insertion time.
+
+    Returns the rows written and the largest id, for the run's commit marker.
+    """
+    top = store.max_id(table, exclude_run=run_id)
     stamp = F.lit(inserted_at).cast("timestamp_ntz") if inserted_at else F.localtimestamp()
     stamped = df.select(
         (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), *df.columns, stamp.alias("inserted_at")
     ).select(*schema.fieldNames())
     store.write(stamped, table, run_id)
-    return _count(store, table, run_id)
+    return _count(store, table, run_id), store.written_max_id(table, run_id)
 
 
 def append_air_readings(df: DataFrame, target: str, inserted_at: str | None = None) -> int:
@@ -66,8 +70,10 @@ def append_air_readings(df: DataFrame, target: str, inserted_at: str | None = No
     from airlens.schemas import RAW_AIR_QUALITY
 
     store, run_id = RunStore(df.sparkSession, target), new_run_id()
-    n = append_with_new_ids(df.select(*AIR_COPY_COLUMNS), store, "raw_air_quality", run_id, RAW_AIR_QUALITY, inserted_at)
-    store.commit(run_id, {"raw_air_quality": n})
+    n, top = append_with_new_ids(
+        df.select(*AIR_COPY_COLUMNS), store, "raw_air_quality", run_id, RAW_AIR_QUALITY, inserted_at
+    )
+    store.commit(run_id, {"raw_air_quality": n}, {"raw_air_quality": top})
     return n
 
 
@@ -76,8 +82,10 @@ def append_weather_readings(df: DataFrame, target: str, inserted_at: str | None
     from airlens.schemas import RAW_WEATHER
 
     store, run_id = RunStore(df.sparkSession, target), new_run_id()
-    n = append_with_new_ids(df.select(*WEATHER_COPY_COLUMNS), store, "raw_weather", run_id, RAW_WEATHER, inserted_at)
-    store.commit(run_id, {"raw_weather": n})
+    n, top = append_with_new_ids(
+        df.select(*WEATHER_COPY_COLUMNS), store, "raw_weather", run_id, RAW_WEATHER, inserted_at
+    )
+    store.commit(run_id, {"raw_weather": n}, {"raw_weather": top})
     return n
 
 
@@ -91,15 +99,17 @@ def copy_raw_tables(spark: SparkSession, source_dir: str, target: str) -> DataFr
     from airlens.schemas import RAW_AIR_QUALITY, RAW_WEATHER
 
     store, run_id = RunStore(spark, target), new_run_id()
-    counts = {
-        "raw_air_quality": append_with_new_ids(
-            read_table(spark, source_dir, "raw_air_quality").select(*AIR_COPY_COLUMNS),
-            store, "raw_air_quality", run_id, RAW_AIR_QUALITY),
-        "raw_weather": append_with_new_ids(
-            read_table(spark, source_dir, "raw_weather").select(*WEATHER_COPY_COLUMNS),
-            store, "raw_weather", run_id, RAW_WEATHER),
-    }
-    store.commit(run_id, counts)
+    air_n, air_top = append_with_new_ids(
+        read_table(spark, source_dir, "raw_air_quality").select(*AIR_COPY_COLUMNS),
+        store, "raw_air_quality", run_id, RAW_AIR_QUALITY)
+    weather_n, weather_top = append_with_new_ids(
+        read_table(spark, source_dir, "raw_weather").select(*WEATHER_COPY_COLUMNS),
+        store, "raw_weather", run_id, RAW_WEATHER)
+    store.commit(
+        run_id,
+        {"raw_air_quality": air_n, "raw_weather": weather_n},
+        {"raw_air_quality": air_top, "raw_weather": weather_top},
+    )
     return store.commits().where(F.col("run_id") == run_id).select(
         "table_name", F.col("rows").alias("rows_copied")
     )

@@ -44,9 +44,9 @@ def _typed(fields: Column, schema: T.StructType) -> tuple[Column, Column]:
 def parse_snapshot(lines: DataFrame) -> DataFrame:
     """Every data line with its table, whether it loads, and its typed row.
 
-    Columns: line_no, table_name, loaded, id, city, plus one struct column
-    per known table holding the typed fields (NULL unless the line belongs to
-    that table and loads).
+    Columns: line_no, table_name, loaded, id, city, the line text, plus one
+    struct column per known table holding the typed fields (NULL unless the
+    line belongs to that table and loads).
     """
     line = F.col("line")
     header_table = F.regexp_extract(line, HEADER_PATTERN, 1)
@@ -62,7 +62,7 @@ def parse_snapshot(lines: DataFrame) -> DataFrame:
         & ~line.startswith("--")
     ).select("line_no", "line", F.substring(F.col("_section"), 2, 1 << 20).alias("table_name"))
     fields = F.split(line, "\t", -1)
-    out = data.select("line_no", "table_name", fields.alias("_fields"))
+    out = data.select("line_no", "table_name", "line", fields.alias("_fields"))
     loaded = F.lit(False)
     structs = []
     for name, schema in SNAPSHOT_TABLES.items():
@@ -70,13 +70,14 @@ def parse_snapshot(lines: DataFrame) -> DataFrame:
         fits = (F.col("table_name") == name) & (F.size("_fields") == len(schema.fields)) & ok
         loaded = loaded | fits
         structs.append(F.when(fits, row).alias(name))
-    result = out.select("line_no", "table_name", loaded.alias("loaded"), "_fields", *structs)
+    result = out.select("line_no", "table_name", "line", loaded.alias("loaded"), "_fields", *structs)
     return result.select(
         "line_no",
         "table_name",
         "loaded",
         F.when(F.col("loaded"), _field(F.col("_fields"), 0).try_cast("bigint")).alias("id"),
         F.when(F.col("loaded"), _field(F.col("_fields"), 1)).alias("city"),
+        "line",
         *SNAPSHOT_TABLES,
     )
 
@@ -86,7 +87,6 @@ def snapshot_rows(parsed: DataFrame, table: str) -> DataFrame:
     return parsed.where(F.col("loaded") & (F.col("table_name") == table)).select(f"{table}.*")
 
 
-def snapshot_rejects(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+def snapshot_rejects(parsed: DataFrame) -> DataFrame:
     """Data lines that do not fit their table, with the original text."""
-    bad = parsed.where(~F.col("loaded")).select("line_no", "table_name")
-    return bad.join(lines, "line_no")
+    return parsed.where(~F.col("loaded")).select("line_no", "table_name", "line")

@@ -22,6 +22,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("max_id", T.LongType()),
 ])
 
 
@@ -49,9 +50,14 @@ class RunStore:
         writer.parquet(path)
         return path
 
-    def commit(self, run_id: str, row_counts: dict[str, int]) -> None:
-        """Make the run visible by writing its marker last."""
-        rows = [(run_id, name, int(n)) for name, n in row_counts.items()]
+    def commit(self, run_id: str, row_counts: dict[str, int], max_ids: dict[str, int] | None = None) -> None:
+        """Make the run visible by writing its marker last.
+
+        ``max_ids`` records the largest id a run wrote to a table, so the next
+        run can number its rows without scanning the table.
+        """
+        max_ids = max_ids or {}
+        rows = [(run_id, name, int(n), max_ids.get(name)) for name, n in row_counts.items()]
         marker = self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
         marker.write.mode("overwrite").json(f"{self.root}/{COMMITS}/run={run_id}")
 
@@ -76,15 +82,25 @@ class RunStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.run_path(table, r) for r in runs])
 
-    def max_id(self, table: str, schema: T.StructType, exclude_run: str | None = None) -> int:
-        """Largest ``id`` committed so far (0 if none), computed now.
+    def max_id(self, table: str, exclude_run: str | None = None) -> int:
+        """Largest ``id`` committed so far (0 if none), from the commit markers.
 
         A run that is being rewritten is left out, so a replay assigns the same
         ids again and never reads the folder it overwrites.
         """
-        top = self.read_all(table, schema, exclude_run).agg(F.max("id")).first()[0]
+        try:
+            marks = self.commits().where((F.col("table_name") == table) & (F.col("run_id") != F.lit(exclude_run or "")))
+            top = marks.agg(F.max("max_id")).first()[0]
+        except Exception as err:  # no marker folder yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return 0
+            raise
         return int(top or 0)
 
+    def written_max_id(self, table: str, run_id: str) -> int | None:
+        """Largest ``id`` in one run's folder of a table."""
+        return self.spark.read.parquet(self.run_path(table, run_id)).agg(F.max("id")).first()[0]
+
     def read_latest(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed run of a replaced table."""
         runs = self._committed_runs(table)

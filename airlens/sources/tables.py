@@ -43,6 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``checkpoint()`` has a folder: the session's, else one under the warehouse."""
+    return shared_dir(spark)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` in the shared folder."""
     return f"{shared_dir(spark)}/airlens/{job}-{uuid.uuid4().hex}"

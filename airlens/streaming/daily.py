@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators.daily import SENSOR_ERROR_THRESHOLD, TRENDS_COLUMNS, exact_mean, reading_date
 from airlens.schemas import RAW_AIR_QUALITY
-from airlens.sources.tables import new_run_dir, stream_parquet, table_path
+from airlens.sources.tables import ensure_checkpoint_dir, new_run_dir, stream_parquet, table_path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -53,6 +53,7 @@ def merge_daily(spark: SparkSession, updates: DataFrame, target: str, threshold:
         )
         merged = untouched.unionByName(fresh)
     # The stored table is read and rewritten in one job: cut the lineage first.
+    ensure_checkpoint_dir(spark)
     merged = merged.checkpoint()
     (
         merged.repartition("reading_date")  # one file per rewritten date

@@ -42,11 +42,16 @@ def merge_daily(spark: SparkSession, updates: DataFrame, target: str, threshold:
     )
     merged = fresh
     if _exists(spark, target):
-        stored = spark.read.parquet(target).select(*TRENDS_COLUMNS)
-        dates = fresh.select(F.col("reading_date").alias("_d")).distinct()
+        # At most one entry per calendar date, so the list is bounded by the
+        # span of history, not by the data; filtering the partition column
+        # prunes the scan to the touched dates.
+        dates = [r[0] for r in fresh.select("reading_date").distinct().collect()]
+        touched = F.col("reading_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            touched = touched | F.col("reading_date").isNull()
+        stored = spark.read.parquet(target).where(touched).select(*TRENDS_COLUMNS)
         keys = fresh.select(F.col("city").alias("_c"), F.col("reading_date").alias("_d"))
-        same_dates = stored.join(dates, stored["reading_date"].eqNullSafe(dates["_d"]), "left_semi")
-        untouched = same_dates.join(
+        untouched = stored.join(
             keys,
             stored["city"].eqNullSafe(keys["_c"]) & stored["reading_date"].eqNullSafe(keys["_d"]),
             "left_anti",

@@ -39,6 +39,31 @@ def exact_mean(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast("double"), count.cast("double"))
 
 
+# Readings below this magnitude are summed as whole micro-units in a 64-bit
+# integer, which is exact and much cheaper than a wide decimal sum; anything
+# larger (never a real PM2.5 value) goes to a separate decimal sum.
+_MICRO = 1_000_000
+_SMALL_LIMIT = 1_000_000
+
+
+def reading_sums(c: str = "pm25_value") -> list[Column]:
+    """Aggregates ``_small`` (micro-units as bigint) and ``_big`` (decimal) of a reading column."""
+    small = F.when(F.abs(F.col(c)) < _SMALL_LIMIT, (F.col(c) * _MICRO).cast("long"))
+    big = F.when(F.abs(F.col(c)) >= _SMALL_LIMIT, F.col(c))
+    return [F.sum(small).alias("_small"), F.sum(big).alias("_big")]
+
+
+def mean_from_sums(small: Column, big: Column, count: Column) -> Column:
+    """Mean of the readings from the two partial sums; NULL for a zero count.
+
+    Without huge readings this is the exact sum over the count, correctly
+    rounded once to a double.
+    """
+    total = F.coalesce(small, F.lit(0)).cast("double") / F.lit(float(_MICRO))
+    total = F.when(big.isNull(), total).otherwise(total + big.cast("double"))
+    return F.try_divide(total, count.cast("double"))
+
+
 def daily_pm25(staged: DataFrame) -> DataFrame:
     """Per city and day: mean and maximum PM2.5 and the number of polled rows.
 
@@ -51,7 +76,7 @@ def daily_pm25(staged: DataFrame) -> DataFrame:
     return (
         staged.groupBy("city", reading_date().alias("reading_date"))
         .agg(
-            F.sum("pm25_value").alias("_sum"),
+            *reading_sums("pm25_value"),
             F.count("pm25_value").alias("_n"),
             F.max("pm25_value").alias("_max"),
             F.count(F.lit(1)).alias("num_readings"),
@@ -59,7 +84,7 @@ def daily_pm25(staged: DataFrame) -> DataFrame:
         .select(
             "city",
             "reading_date",
-            exact_mean(F.col("_sum"), F.col("_n")).alias("avg_pm25"),
+            mean_from_sums(F.col("_small"), F.col("_big"), F.col("_n")).alias("avg_pm25"),
             F.col("_max").cast("double").alias("max_pm25"),
             "num_readings",
         )

@@ -1,7 +1,7 @@
 """Keep the stored daily city table current as raw readings arrive.
 
 The raw air table is read as a file stream. A streaming aggregation in update
-mode keeps, per city and day, the exact decimal sum, the value count, the
+mode keeps, per city and day, the exact sum of readings, the value count, the
 maximum and the row count in the state store, with no watermark: a reading
 recorded years before it arrives still updates its own day, as a view over
 the raw table would. Each micro-batch emits only the city-days it touched;
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.operators.daily import SENSOR_ERROR_THRESHOLD, TRENDS_COLUMNS, exact_mean, reading_date
+from airlens.operators.daily import SENSOR_ERROR_THRESHOLD, TRENDS_COLUMNS, mean_from_sums, reading_date, reading_sums
 from airlens.schemas import RAW_AIR_QUALITY
 from airlens.sources.tables import ensure_checkpoint_dir, new_run_dir, stream_parquet, table_path
 
@@ -35,7 +35,7 @@ def merge_daily(spark: SparkSession, updates: DataFrame, target: str, threshold:
     fresh = updates.select(
         "city",
         "reading_date",
-        exact_mean(F.col("_sum"), F.col("_n")).alias("avg_pm25"),
+        mean_from_sums(F.col("_small"), F.col("_big"), F.col("_n")).alias("avg_pm25"),
         F.col("_max").cast("double").alias("max_pm25"),
         F.col("num_readings"),
         F.coalesce(F.col("_max") > F.lit(threshold), F.lit(False)).alias("likely_sensor_error"),
@@ -80,7 +80,7 @@ def stream_refresh_daily(
     """Fold every raw air file landed since the last run into the stored daily table."""
     raw = stream_parquet(spark, raw_location, RAW_AIR_QUALITY, max_files_per_trigger)
     totals = raw.groupBy("city", reading_date().alias("reading_date")).agg(
-        F.sum("value").alias("_sum"),
+        *reading_sums("value"),
         F.count("value").alias("_n"),
         F.max("value").alias("_max"),
         F.count(F.lit(1)).alias("num_readings"),

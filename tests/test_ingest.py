@@ -10,7 +10,6 @@ import json
 import math
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from airlens.operators import ingest as I
 from airlens.operators import stations as S

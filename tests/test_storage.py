@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from airlens.operators import daily as D
 from airlens.plans import storage
 from airlens.schemas import RAW_AIR_QUALITY, RAW_WEATHER, SNAPSHOT_LINES
-from airlens.sources import snapshot as SN
 from airlens.sources.store import RunStore
 from airlens.sources.tables import read_table
 from tests.helpers import as_bag

@@ -125,19 +125,39 @@ def aqi_categories(trends: DataFrame) -> DataFrame:
     )
 
 
+def rounded_mean_from_sums(small: str, big: str, count: str, places: int = 2) -> Column:
+    """Mean rounded to ``places`` with halves away from zero, from the two partial sums.
+
+    Arguments name the columns holding the micro-unit sum, the side-sum of huge
+    readings and the count. Without huge readings the rounding is integer
+    arithmetic: ``sign(S) * ((2|S| + d) div 2d)`` with ``d = count * 10^(6 - places)``.
+    """
+    s = f"coalesce({small}, 0L)"
+    d = f"({count} * {10 ** (6 - places)}L)"
+    units = F.expr(f"signum({s}) * ((abs({s}) * 2 + {d}) div ({d} * 2))")
+    fast = units.cast("double") / F.lit(float(10 ** places))
+    exact = F.try_divide(F.expr(s).cast("decimal(38,6)") / F.lit(_MICRO) + F.col(big), F.col(count))
+    slow = round_half_away(exact, places)
+    return F.when(F.col(count) == 0, F.lit(None).cast("double")).when(F.col(big).isNull(), fast).otherwise(slow)
+
+
 def daily_weather(raw_weather: DataFrame) -> DataFrame:
     """Per city and day: mean temperature, humidity and wind, to 2 places.
 
-    Means are exact decimal sums over counts, rounded with halves away from
-    zero. Repeated observations count each time.
+    Means are exact sums over counts, rounded with halves away from zero.
+    Repeated observations count each time.
     """
-    def mean2(c: str) -> Column:
-        return round_half_away(F.try_divide(F.sum(c), F.count(c)), 2)
-
-    return raw_weather.groupBy("city", reading_date().alias("reading_date")).agg(
-        mean2("temperature").alias("avg_temp"),
-        mean2("humidity").alias("avg_humidity"),
-        mean2("wind_speed").alias("avg_wind_speed"),
+    aggs, outs = [], []
+    for column, name in (("temperature", "avg_temp"), ("humidity", "avg_humidity"), ("wind_speed", "avg_wind_speed")):
+        small, big = reading_sums(column)
+        aggs += [small.alias(f"_s_{column}"), big.alias(f"_b_{column}"), F.count(column).alias(f"_n_{column}")]
+        outs.append(
+            rounded_mean_from_sums(f"_s_{column}", f"_b_{column}", f"_n_{column}").alias(name)
+        )
+    return (
+        raw_weather.groupBy("city", reading_date().alias("reading_date"))
+        .agg(*aggs)
+        .select("city", "reading_date", *outs)
     )
 
 

@@ -268,3 +268,31 @@ def test_huge_readings_still_averaged(spark):
     row = trends_of(spark, [("A", 0, 10), ("A", 0, 2000000.5), ("A", 0, None)]).first()
     assert row.avg_pm25 == pytest.approx(1000005.25)
     assert row.num_readings == 3 and row.likely_sensor_error
+
+
+def test_weather_rounding_is_exact_and_symmetric(spark):
+    weather = weather_raw(spark, [
+        ("A", 0, -0.125, 0.005, 0.004), ("B", 0, 0.125, 0.015, None), ("C", 0, 3000000.125, 1, 1),
+    ])
+    got = {r.city: (r.avg_temp, r.avg_humidity, r.avg_wind_speed) for r in D.daily_weather(weather).collect()}
+    assert got["A"] == (-0.13, 0.01, 0.0)
+    assert got["B"] == (0.13, 0.02, None)
+    assert got["C"] == (3000000.13, 1.0, 1.0)
+
+
+def test_weather_rounding_on_many_rows(spark):
+    # 3,000,001 made-up observations averaging just under a half-cent boundary.
+    n = 3_000_001
+    rows = spark.range(n).select(
+        "id",
+        F.lit("A").alias("city"),
+        F.when(F.col("id") == 0, F.lit("0.004999")).otherwise(F.lit("0.005")).cast("decimal(18,6)").alias("t"),
+    )
+    raw = rows.select(
+        F.col("id"), "city", F.col("t").alias("temperature"), F.col("t").alias("humidity"),
+        F.col("t").alias("wind_speed"), F.lit("x").alias("weather_description"),
+        F.lit("2026-01-01 00:00:00").cast("timestamp_ntz").alias("recorded_at"),
+        F.lit("2026-01-01 00:00:00").cast("timestamp_ntz").alias("inserted_at"),
+    )
+    row = D.daily_weather(raw).first()
+    assert row.avg_temp == 0.0  # exact mean is 0.005 - 1e-6/n, just below the half

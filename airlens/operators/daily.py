@@ -34,11 +34,6 @@ def reading_date(ts="recorded_at") -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean from an exact decimal sum and a count, NULL for a zero count."""
-    return F.try_divide(total.cast("double"), count.cast("double"))
-
-
 # Readings below this magnitude are summed as whole micro-units in a 64-bit
 # integer, which is exact and much cheaper than a wide decimal sum; anything
 # larger (never a real PM2.5 value) goes to a separate decimal sum.
@@ -194,7 +189,7 @@ def daily_pm25_distinct(raw_air: DataFrame) -> DataFrame:
         readings.groupBy("city", reading_date().alias("reading_date"))
         .agg(
             F.count(F.lit(1)).alias("distinct_readings"),
-            F.sum("value").alias("_sum"),
+            *reading_sums("value"),
             F.count("value").alias("_n"),
             F.sum("_rows").alias("num_rows"),
         )
@@ -202,7 +197,7 @@ def daily_pm25_distinct(raw_air: DataFrame) -> DataFrame:
             "city",
             "reading_date",
             "distinct_readings",
-            exact_mean(F.col("_sum"), F.col("_n")).alias("avg_pm25_distinct"),
+            mean_from_sums(F.col("_small"), F.col("_big"), F.col("_n")).alias("avg_pm25_distinct"),
             F.col("num_rows").cast("long").alias("num_rows"),
         )
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.operators.ordering import next_in_group
+
 DEFAULT_MIN_LAG_HOURS = 24
 DEFAULT_MAX_GAP_HOURS = 2
 
@@ -76,12 +78,16 @@ def station_history(raw_air: DataFrame) -> DataFrame:
 def poll_gaps(raw_air: DataFrame, max_gap_hours: float = DEFAULT_MAX_GAP_HOURS) -> DataFrame:
     """Stretches longer than ``max_gap_hours`` between a city's consecutive poll times.
 
-    Poll times are first reduced to distinct (city, inserted_at) pairs, one per
-    poll run, so the window sorts poll times rather than readings.
+    Poll times are first reduced to distinct (city, inserted_at) pairs, then
+    each pair is given the city's next poll time by a range-partitioned
+    ``lead``, so no city's whole history has to fit in one task.
     """
-    polls = raw_air.where(F.col("city").isNotNull()).select("city", "inserted_at").distinct()
-    nxt = F.lead("inserted_at").over(Window.partitionBy("city").orderBy("inserted_at"))
-    gaps = polls.select("city", F.col("inserted_at").alias("gap_start"), nxt.alias("gap_end"))
+    polls = raw_air.where(F.col("city").isNotNull() & F.col("inserted_at").isNotNull()).select(
+        "city", "inserted_at"
+    ).distinct()
+    gaps = next_in_group(polls, "city", "inserted_at", "gap_end").select(
+        "city", F.col("inserted_at").alias("gap_start"), "gap_end"
+    )
     return (
         gaps.where(F.col("gap_end").isNotNull())
         .withColumn("gap_hours", _hours_between("gap_end", "gap_start"))

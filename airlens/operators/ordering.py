@@ -36,3 +36,40 @@ def fill_down(df: DataFrame, order_col: str, value_col: str, out_col: str, parti
         .withColumn(out_col, F.coalesce(F.col("_local"), F.col("_carry")))
         .drop("_part", "_local", "_carry")
     )
+
+
+def next_in_group(df: DataFrame, key: str, order_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the next ``order_col`` value within the same ``key``, like ``lead``.
+
+    ``lead`` over a window partitioned by ``key`` sorts each whole group in one
+    task. Here rows are range-partitioned by (key, order), so one large group
+    spreads over consecutive partitions; each partition takes ``lead`` locally,
+    and a partition's last row of a group takes the first row of the next
+    partition when that row belongs to the same group. The carry table has one
+    row per partition and is the only broadcast. Rows with a NULL key get no
+    next value. Order values should be distinct within a group.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, F.col(key), F.col(order_col))
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = ranged.withColumn(
+        "_local", F.lead(order_col).over(Window.partitionBy("_part", key).orderBy(order_col))
+    )
+    heads = ranged.groupBy("_part").agg(F.min_by(F.struct(key, order_col), F.struct(key, order_col)).alias("_head"))
+    carry = heads.select(
+        (F.col("_part") - 1).alias("_part"),
+        F.col("_head")[key].alias("_next_key"),
+        F.col("_head")[order_col].alias("_next_value"),
+    )
+    joined = local.join(F.broadcast(carry), "_part", "left")
+    fallback = F.when(
+        F.col("_local").isNull() & (F.col(key) == F.col("_next_key")), F.col("_next_value")
+    )
+    return (
+        joined.withColumn(out_col, F.when(F.col(key).isNotNull(), F.coalesce(F.col("_local"), fallback)))
+        .drop("_part", "_local", "_next_key", "_next_value")
+    )

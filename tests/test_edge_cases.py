@@ -296,3 +296,20 @@ def test_weather_rounding_on_many_rows(spark):
     )
     row = D.daily_weather(raw).first()
     assert row.avg_temp == 0.0  # exact mean is 0.005 - 1e-6/n, just below the half
+
+
+def test_next_in_group_matches_lead(spark):
+    from pyspark.sql import Window
+
+    from airlens.operators.ordering import next_in_group
+
+    # One large group spread over many partitions, small groups, and a NULL key.
+    big = spark.range(0, 3000).select(F.lit("hot").alias("k"), F.col("id").alias("t"))
+    small = spark.range(0, 200).select((F.col("id") % 17).cast("string").alias("k"), F.col("id").alias("t"))
+    nulls = spark.createDataFrame([(None, 5), (None, 9)], "k string, t long")
+    df = big.unionByName(small).unionByName(nulls)
+    ours = next_in_group(df, "k", "t", "n", partitions=11)
+    ref = df.withColumn(
+        "n", F.when(F.col("k").isNotNull(), F.lead("t").over(Window.partitionBy("k").orderBy("t")))
+    )
+    assert as_bag(ours.collect()) == as_bag(ref.collect())

@@ -59,7 +59,7 @@ def append_with_new_ids(
         (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), *df.columns, stamp.alias("inserted_at")
     ).select(*schema.fieldNames())
     store.write(stamped, table, run_id)
-    return _count(store, table, run_id), store.written_max_id(table, run_id)
+    return store.written_stats(table, run_id)
 
 
 def append_air_readings(df: DataFrame, target: str, inserted_at: str | None = None) -> int:

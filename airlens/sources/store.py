@@ -97,9 +97,10 @@ class RunStore:
             raise
         return int(top or 0)
 
-    def written_max_id(self, table: str, run_id: str) -> int | None:
-        """Largest ``id`` in one run's folder of a table."""
-        return self.spark.read.parquet(self.run_path(table, run_id)).agg(F.max("id")).first()[0]
+    def written_stats(self, table: str, run_id: str) -> tuple[int, int | None]:
+        """Rows and largest ``id`` in one run's folder of a table, in one pass."""
+        row = self.spark.read.parquet(self.run_path(table, run_id)).agg(F.count(F.lit(1)), F.max("id")).first()
+        return int(row[0]), row[1]
 
     def read_latest(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed run of a replaced table."""

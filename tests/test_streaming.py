@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators import daily as D
 from airlens.operators import ingest as I
-from airlens.plans.ingestion import LOADED_AIR, append_air_polls
+from airlens.plans.ingestion import LOADED_AIR, REJECTS_SCHEMA, append_air_polls
 from airlens.sources.store import RunStore
 from airlens.sources.tables import read_table
 from airlens.streaming import daily as SD
@@ -44,7 +44,7 @@ def test_air_stream_equals_batch_after_restart_and_redelivery(spark, data_root,
     got = store.read_all("raw_air_quality", LOADED_AIR).select(*I.AIR_COLUMNS)
     expected = I.air_readings(I.parse_air_polls(polls), cities)
     assert as_bag(got.collect()) == as_bag(expected.collect())
-    rejects = store.read_all("rejects", spark.read.parquet(f"{target}/rejects").schema)
+    rejects = store.read_all("rejects", REJECTS_SCHEMA)
     expected_rejects = I.air_rejects(I.parse_air_polls(polls), cities)
     assert as_bag(rejects.select(*I.REJECT_COLUMNS).collect()) == as_bag(expected_rejects.collect())
     ids = store.read_all("raw_air_quality", LOADED_AIR).select("id")

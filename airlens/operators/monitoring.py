@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators.ordering import next_in_group
+from airlens.operators.ordering import next_time_in_group
 
 DEFAULT_MIN_LAG_HOURS = 24
 DEFAULT_MAX_GAP_HOURS = 2
@@ -79,13 +79,13 @@ def poll_gaps(raw_air: DataFrame, max_gap_hours: float = DEFAULT_MAX_GAP_HOURS)
     """Stretches longer than ``max_gap_hours`` between a city's consecutive poll times.
 
     Poll times are first reduced to distinct (city, inserted_at) pairs, then
-    each pair is given the city's next poll time by a range-partitioned
-    ``lead``, so no city's whole history has to fit in one task.
+    each pair is given the city's next poll time by ``lead`` within 30-day
+    buckets, so no city's whole history has to fit in one task.
     """
     polls = raw_air.where(F.col("city").isNotNull() & F.col("inserted_at").isNotNull()).select(
         "city", "inserted_at"
     ).distinct()
-    gaps = next_in_group(polls, "city", "inserted_at", "gap_end").select(
+    gaps = next_time_in_group(polls, "city", "inserted_at", "gap_end").select(
         "city", F.col("inserted_at").alias("gap_start"), "gap_end"
     )
     return (

@@ -38,38 +38,33 @@ def fill_down(df: DataFrame, order_col: str, value_col: str, out_col: str, parti
     )
 
 
-def next_in_group(df: DataFrame, key: str, order_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out_col``: the next ``order_col`` value within the same ``key``, like ``lead``.
+def next_time_in_group(
+    df: DataFrame, key: str, ts_col: str, out_col: str, bucket_days: int = 30
+) -> DataFrame:
+    """Add ``out_col``: the next ``ts_col`` time within the same ``key``, like ``lead``.
 
-    ``lead`` over a window partitioned by ``key`` sorts each whole group in one
-    task. Here rows are range-partitioned by (key, order), so one large group
-    spreads over consecutive partitions; each partition takes ``lead`` locally,
-    and a partition's last row of a group takes the first row of the next
-    partition when that row belongs to the same group. The carry table has one
-    row per partition and is the only broadcast. Rows with a NULL key get no
-    next value. Order values should be distinct within a group.
+    Rows are grouped by key and a fixed time bucket, so one key's long history
+    is spread over many small groups without sampling or a checkpoint. Each
+    group takes ``lead`` locally; the last row of a group takes the first time
+    of the key's next non-empty bucket, found on a table with one row per key
+    and bucket. Rows with a NULL key or time get no next value.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, F.col(key), F.col(order_col))
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
-    )
-    local = ranged.withColumn(
-        "_local", F.lead(order_col).over(Window.partitionBy("_part", key).orderBy(order_col))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = F.timestamp_diff("SECOND", epoch, F.col(ts_col).cast("timestamp_ntz"))
+    bucketed = df.withColumn("_bucket", F.floor(seconds / F.lit(bucket_days * 86400)))
+    local = bucketed.withColumn(
+        "_local", F.lead(ts_col).over(Window.partitionBy(key, "_bucket").orderBy(ts_col))
     )
-    heads = ranged.groupBy("_part").agg(F.min_by(F.struct(key, order_col), F.struct(key, order_col)).alias("_head"))
-    carry = heads.select(
-        (F.col("_part") - 1).alias("_part"),
-        F.col("_head")[key].alias("_next_key"),
-        F.col("_head")[order_col].alias("_next_value"),
+    heads = bucketed.where(F.col(key).isNotNull() & F.col(ts_col).isNotNull()).groupBy(key, "_bucket").agg(
+        F.min(ts_col).alias("_head")
     )
-    joined = local.join(F.broadcast(carry), "_part", "left")
-    fallback = F.when(
-        F.col("_local").isNull() & (F.col(key) == F.col("_next_key")), F.col("_next_value")
-    )
-    return (
-        joined.withColumn(out_col, F.when(F.col(key).isNotNull(), F.coalesce(F.col("_local"), fallback)))
-        .drop("_part", "_local", "_next_key", "_next_value")
+    following = heads.select(
+        key,
+        "_bucket",
+        F.lead("_head").over(Window.partitionBy(key).orderBy("_bucket")).alias("_next_head"),
     )
+    joined = local.join(following, [key, "_bucket"], "left")
+    value = F.coalesce(F.col("_local"), F.col("_next_head"))
+    return joined.withColumn(
+        out_col, F.when(F.col(key).isNotNull() & F.col(ts_col).isNotNull(), value)
+    ).drop("_bucket", "_local", "_next_head")

@@ -298,18 +298,22 @@ def test_weather_rounding_on_many_rows(spark):
     assert row.avg_temp == 0.0  # exact mean is 0.005 - 1e-6/n, just below the half
 
 
-def test_next_in_group_matches_lead(spark):
+def test_next_time_in_group_matches_lead(spark):
     from pyspark.sql import Window
 
-    from airlens.operators.ordering import next_in_group
+    from airlens.operators.ordering import next_time_in_group
 
-    # One large group spread over many partitions, small groups, and a NULL key.
-    big = spark.range(0, 3000).select(F.lit("hot").alias("k"), F.col("id").alias("t"))
-    small = spark.range(0, 200).select((F.col("id") % 17).cast("string").alias("k"), F.col("id").alias("t"))
-    nulls = spark.createDataFrame([(None, 5), (None, 9)], "k string, t long")
-    df = big.unionByName(small).unionByName(nulls)
-    ours = next_in_group(df, "k", "t", "n", partitions=11)
-    ref = df.withColumn(
-        "n", F.when(F.col("k").isNotNull(), F.lead("t").over(Window.partitionBy("k").orderBy("t")))
+    # A long hourly history, sparse keys with gaps of many buckets, NULL key and time.
+    base = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
+    hot = spark.range(0, 5000).select(F.lit("hot").alias("k"), F.timestamp_add("HOUR", F.col("id"), base).alias("t"))
+    sparse = spark.range(0, 60).select(
+        (F.col("id") % 3).cast("string").alias("k"), F.timestamp_add("DAY", F.col("id") * 47, base).alias("t")
     )
+    odd = spark.createDataFrame([(None, 5), ("x", None)], "k string, h int").select(
+        "k", F.when(F.col("h").isNotNull(), F.timestamp_add("HOUR", F.col("h"), base)).alias("t")
+    )
+    df = hot.unionByName(sparse).unionByName(odd)
+    ours = next_time_in_group(df, "k", "t", "n")
+    lead = F.lead("t").over(Window.partitionBy("k").orderBy("t"))
+    ref = df.withColumn("n", F.when(F.col("k").isNotNull() & F.col("t").isNotNull(), lead))
     assert as_bag(ours.collect()) == as_bag(ref.collect())

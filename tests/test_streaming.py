@@ -86,3 +86,19 @@ def test_daily_stream_counts_late_rows_and_equals_batch(spark, data_root, tmp_pa
     expected = D.city_pollution_trends(raw.unionByName(old))
     assert as_bag(got.collect()) == as_bag(expected.collect())
     assert got.where(F.col("city") == "Oldtown").first().reading_date.year == 2019
+
+
+def test_dedup_horizon_option_keeps_results(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.001"
+    polls = read_table(spark, tables, "air_polls")
+    cities = read_table(spark, tables, "cities")
+    landing, scratch = str(tmp_path / "landing"), str(tmp_path / "scratch")
+    land(polls, landing, "all", scratch)
+    land(polls.where(F.col("poll_id") % 2 == 0), landing, "again", scratch)
+    store = SI.stream_ingest_air(
+        spark, landing, cities, str(tmp_path / "store"), str(tmp_path / "ckpt"),
+        max_files_per_trigger=1, dedup_horizon="3650 days",
+    )
+    got = store.read_all("raw_air_quality", LOADED_AIR).select(*I.AIR_COLUMNS)
+    expected = I.air_readings(I.parse_air_polls(polls), cities)
+    assert as_bag(got.collect()) == as_bag(expected.collect())

@@ -119,3 +119,13 @@ def test_stored_job_counts_equal_the_queries(spark, sf001, tmp_path):
         assert tests[f"not_null_{column}"] == (n, n == 0)
     assert tests["no_negative_pm25"][0] == marts.check_non_negative(spark, sf001).count()
     assert tests["flag_consistency"] == (0, True)
+
+
+def test_ranking_exclusion_agrees_with_day_level_anti_join(spark, data_root):
+    from airlens.operators import ranking as R
+
+    for folder in ("sf0.01", "odd"):
+        daily = D.daily_pm25(D.stage_readings(read_table(spark, f"{data_root}/{folder}", "raw_air_quality")))
+        by_days = {r.city for r in R.exclude_flagged_cities(daily).select("city").distinct().collect()}
+        ranked = {r.city for r in R.city_ranking(daily).collect()}
+        assert by_days == ranked

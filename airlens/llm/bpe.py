@@ -65,7 +65,7 @@ def _word_pattern(pattern: str, numbers: str) -> re.Pattern:
     return re.compile(pattern)
 
 
-class _Known(dict):
+class Known(dict):
     """Results worked out before; forgets all when it is full."""
 
     def __init__(self, work_out: Callable):
@@ -92,7 +92,7 @@ class Merges:
         self.longest: dict[str, int] = {}
         for token in ids:
             self.longest[token[:3]] = max(self.longest.get(token[:3], 1), len(token))
-        self.fits = _Known(self._fit)
+        self.fits = Known(self._fit)
 
     def _fit(self, pair: tuple[str, str]) -> bool:
         """Whether encoding the two tokens' texts together gives these two tokens."""
@@ -168,7 +168,7 @@ class Encoder:
         self._packed = {t: i.to_bytes(4, "little") for t, i in self._ids.items()}
         self._special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self._marks = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
-        self._known = _Known(self._word)
+        self._known = Known(self._word)
 
     def _normal(self, text: str) -> str:
         if self._compose:

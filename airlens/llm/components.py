@@ -35,6 +35,7 @@ def components(links: DataFrame) -> DataFrame:
     no row. No links give an empty result.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    links = stored(links, "links")
     before = None
     while True:
         links = stored(_small_star(_large_star(links)), "components")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import bpe, packing, pii, simhash
+from airlens.llm import bpe, language, lines, packing, pii, simhash
 from airlens.llm.tables import read
 
 
@@ -56,3 +56,15 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
         "doc_id", *map(number, ("email", "ip", "card", "phone")), F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents after fuzzy line deduplication: one line of each group of similar lines stays in the corpus."""
+    return lines.drop_repeated_lines(read(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the labelled ones."""
+    docs = read(spark, tables_dir, "documents")
+    found = language.identify(docs.select("doc_id", "text"), language.learn(docs))
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import bpe, language, lines, packing, pii, simhash
+from airlens.llm import bpe, language, lines, packing, pii, simhash, vectors, web_text
 from airlens.llm.tables import read
 
 
@@ -68,3 +68,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     found = language.identify(docs.select("doc_id", "text"), language.learn(docs))
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every one whose vec_id is divisible by 20."""
+    return vectors.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of 0.98 or more, and which ones stay."""
+    found = vectors.near_duplicates(read(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return web_text.extract(read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))

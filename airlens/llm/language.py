@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,7 @@ from airlens.llm.bpe import Known
 
 UNKNOWN = "und"
 #: Characters of labelled text that each language is learned from, at most.
-SAMPLE_CHARS = 60_000
+SAMPLE_CHARS = 30_000
 _WORD = re.compile(r"[^\W\d_]{1,40}")
 _BITS = 48
 
@@ -108,11 +107,6 @@ class Identifier:
         return self.languages[best], 1 - 0.5 * bits[best] / max(min(others), 1e-9) if others else 1.0
 
 
-@lru_cache(2)
-def _identifier(samples: tuple[tuple[str, str], ...]) -> Identifier:
-    return Identifier(samples)
-
-
 def held_out() -> Column:
     """Whether a document is kept from learning: one in five, by its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -149,7 +143,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
     texts = docs.sparkSession.sparkContext.broadcast(samples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identifier = _identifier(texts.value)
+        identifier = Identifier(texts.value)
         for batch in batches:
             found = [identifier.identify(t.as_py()) for t in batch["text"]]
             more = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.tables import stored
+from airlens.llm.tables import discard, stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def components(links: DataFrame) -> DataFrame:
     links = stored(links, "links")
     before = None
     while True:
-        links = stored(_small_star(_large_star(links)), "components")
+        last, links = links, stored(_small_star(_large_star(links)), "components")
+        discard(last)
         state = links.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(

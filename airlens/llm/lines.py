@@ -1,8 +1,9 @@
 """Fuzzy deduplication of lines across documents.
 
 Every line gets a MinHash signature of its character shingles. Signatures are
-cut into bands; lines that share a band are candidates, and an exact Jaccard
-check of their shingle sets decides. Distributed union-find joins linked lines
+cut into bands; lines that share a band are candidates. One bit of every hash
+makes a sketch that rules out most chance meetings, and an exact Jaccard check
+of the shingle sets decides on the others. Distributed union-find joins linked lines
 into components, of which one line stays in the corpus. Equal lines are one
 line from the start, and groups of candidates that several bands repeat are
 checked once.
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.components import components
-from airlens.llm.tables import key_groups, stored
+from airlens.llm.tables import broadcast_if_small, discard, key_groups, stored
 
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 #: Ten bands of four hashes find 99.5 % of the pairs at a similarity of 0.8, and more above.
 BANDS, BAND_ROWS = 10, 4
+#: Differing bits that sketches may have. Of the 40 bits four differ on average at a similarity of 0.8.
+SKETCH_RADIUS = 10
 _CHARS_AT_ONCE = 1 << 18
 _PAD = "\0" * (SHINGLE_CHARS - 1)
 
@@ -35,8 +38,8 @@ def shingles(line: str) -> set[str]:
     return {padded[i : i + SHINGLE_CHARS] for i in range(len(line))}
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """A row of band keys for each line, from MinHash signatures of its shingles; no line may be empty."""
+def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of band keys for each line, from MinHash signatures of its shingles, and its sketch; no line may be empty."""
     sizes = np.array([len(line) for line in lines])
     chars = np.frombuffer((_PAD.join(lines) + _PAD).encode("utf-32-le", "replace"), "<u4")
     mixed = np.zeros(len(chars) - len(_PAD), np.uint32)
@@ -49,21 +52,24 @@ def band_keys(lines: list[str]) -> np.ndarray:
     # The places between lines must never be a minimum, so each line is reduced from its start to its end alone.
     edges = np.stack([starts, starts + sizes], 1).ravel()[:-1]
     factors = np.random.default_rng(7).integers(0, 1 << 32, (BANDS * BAND_ROWS, 2), np.uint32) | np.uint32(1)
-    keys = np.zeros((len(lines), BANDS), np.uint64)
+    keys, sketches = np.zeros((len(lines), BANDS), np.uint64), np.zeros(len(lines), np.int64)
     for i, (factor, term) in enumerate(factors):
         least = np.minimum.reduceat(mixed * factor + term, edges)[::2].astype(np.uint64)
         band = keys[:, i // BAND_ROWS]
         keys[:, i // BAND_ROWS] = (band ^ least) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i // BAND_ROWS)
-    return keys.view(np.int64)
+        # The lowest bits of a minimum and of its factor depend on each other, so the sketch takes a higher one.
+        sketches = sketches << 1 | ((least * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(63)).astype(np.int64)
+    return keys.view(np.int64), sketches
 
 
 def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         doc, doc_id, number, lines = zip(*rows)
         hashes = np.array([xxhash.xxh64_intdigest(x.encode("utf-8", "replace")) for x in lines], np.uint64).view(np.int64)
-        bands = pa.ListArray.from_arrays(np.arange(0, BANDS * len(lines) + 1, BANDS, np.int32), band_keys(lines).ravel())
+        keys, sketches = band_keys(lines)
+        bands = pa.ListArray.from_arrays(np.arange(0, BANDS * len(lines) + 1, BANDS, np.int32), keys.ravel())
         columns = [pa.array(doc, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(number, pa.int32()), pa.array(hashes)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.string()), bands], _LINE_COLUMNS)
+        return pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.string()), pa.array(sketches), bands], _LINE_COLUMNS)
 
     rows, chars = [], 0
     for batch in batches:
@@ -79,25 +85,43 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch_of(rows)
 
 
-_LINE_COLUMNS = ["doc", "doc_id", "number", "line", "content", "bands"]
+_LINE_COLUMNS = ["doc", "doc_id", "number", "line", "content", "sketch", "bands"]
+
+
+def _close_sketches(lines: np.ndarray, sketches: np.ndarray) -> Iterator[np.ndarray]:
+    """Sets of two or more lines that steps between close sketches connect."""
+    while len(lines) > 1:
+        members, reached = [lines[:1]], [sketches[0]]
+        lines, sketches = lines[1:], sketches[1:]
+        while reached and len(lines):
+            near = np.bitwise_count(sketches ^ reached.pop()) <= SKETCH_RADIUS
+            if near.any():
+                members.append(lines[near])
+                reached.extend(np.unique(sketches[near]))
+                lines, sketches = lines[~near], sketches[~near]
+        if len(members) > 1:
+            yield np.sort(np.concatenate(members))
 
 
 def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct lines of each bucket that has two or more, under a name made from the lines themselves."""
-    names, members = [], []
-    size = 0
+    """Lines of each bucket that may be similar, under a name made from the lines themselves."""
+
+    def named(groups: list[np.ndarray]) -> pa.RecordBatch:
+        names = np.array([xxhash.xxh64_intdigest(g.tobytes()) for g in groups], np.uint64).view(np.int64)
+        columns = np.repeat(names, [len(g) for g in groups]), np.concatenate(groups)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "line"])
+
+    found: list[np.ndarray] = []
     for group in key_groups(batches, "bucket"):
         lines = group["line"].to_numpy()
         if (lines != lines[0]).any():
-            lines = np.unique(lines)
-            names.append(np.full(len(lines), xxhash.xxh64_intdigest(lines.tobytes()), np.uint64).view(np.int64))
-            members.append(lines)
-            size += len(lines)
-            if size >= 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (names, members)], ["bucket", "line"])
-                names, members, size = [], [], 0
-    if size:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (names, members)], ["bucket", "line"])
+            lines, first = np.unique(lines, return_index=True)
+            found.extend(_close_sketches(lines, group["sketch"].to_numpy()[first]))
+            if len(found) >= 10_000:
+                yield named(found)
+                found = []
+    if found:
+        yield named(found)
 
 
 def _similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,14 +151,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(
         F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("bigint"), F.col("text").cast("string")
     )
-    kinds = "doc bigint, doc_id bigint, number int, line bigint, content string, bands array<bigint>"
+    kinds = "doc bigint, doc_id bigint, number int, line bigint, content string, sketch bigint, bands array<bigint>"
     lines = stored(texts.mapInArrow(_signed_lines, kinds), "lines")
     groups = stored(
-        lines.select(F.explode("bands").alias("bucket"), "line").repartition("bucket").sortWithinPartitions("bucket")
+        lines.select(F.explode("bands").alias("bucket"), "line", "sketch").repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(_candidate_groups, "bucket bigint, line bigint").distinct(),
         "line_groups",
     )
-    contents = lines.select("line", "content").join(groups.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"])
+    asked = stored(groups.select("line").distinct(), "candidate_lines")
+    contents = lines.select("line", "content").join(broadcast_if_small(asked), "line", "left_semi").dropDuplicates(["line"])
     links = (
         groups.join(contents, "line").select("bucket", "line", "content").repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(_similar_lines, "a bigint, b bigint")
@@ -146,7 +171,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     kept = classes.groupBy("root").agg(F.min("first").alias("kept"))
     owners = classes.select("line", "root").join(kept, "root").select("line", "kept")
     again = lines.select("doc", "doc_id", "number", "line").join(owners, "line").where(place != F.col("kept"))
-    return again.groupBy("doc").agg(F.collect_set("number").alias("numbers"))
+    found = stored(again.groupBy("doc").agg(F.collect_set("number").alias("numbers")), "repeated_lines")
+    discard(lines, groups, asked)
+    return found
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -158,7 +185,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     or NULL before stays. ``n_chars``, where there is one, is the new length.
     Rows that repeat both doc_id and text count as one document and stay alike.
     """
-    found = repeated_lines(docs).select(F.col("doc").alias("_doc"), F.col("numbers").alias("_numbers"))
+    found = broadcast_if_small(repeated_lines(docs)).select(F.col("doc").alias("_doc"), F.col("numbers").alias("_numbers"))
     joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(found, "_doc", "left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_numbers", i))
     text = F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

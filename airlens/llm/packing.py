@@ -27,12 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.llm.bpe import BYTE_LEVEL_PATTERN, byte_symbols
-from airlens.llm.tables import stored
+from airlens.llm.tables import broadcast_if_small, stored
 
 SEQUENCE = 1024
 SEQUENCES_PER_WINDOW = 64
-#: Places of queues in tasks are broadcast up to this many rows (about 60 MB) and joined by a shuffle beyond.
-_BROADCAST_ROWS = 1_000_000
 _OUT_ROWS = 20_000
 
 
@@ -214,9 +212,7 @@ def pack(
             if rows:
                 yield _pieces(rows)
 
-    if places.count() <= _BROADCAST_ROWS:
-        places = F.broadcast(places)
-    placed = tokens.join(places.select("queue", "task", "ahead"), ["queue", "task"])
+    placed = tokens.join(broadcast_if_small(places).select("queue", "task", "ahead"), ["queue", "task"])
     return placed.select("doc_id", "queue", (F.col("ahead") + F.col("start")).alias("place"), "tokens", "ids").mapInArrow(run, PIECES)
 
 

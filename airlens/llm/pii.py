@@ -171,8 +171,8 @@ def redact(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is one, is the new length. Overlapping spans make
     one replacement, named for the first. All other columns and rows stay.
     """
-    text = F.col("text")
-    work = stored(docs.select(F.struct("*").alias("doc"), candidates(F.coalesce(text, F.lit(""))).alias("found")), "candidates")
+    # Proposing spans again is cheaper than storing every text beside them.
+    work = docs.select(F.struct("*").alias("doc"), candidates(F.coalesce(F.col("text"), F.lit(""))).alias("found"))
     spans = _decided(F.col("found"), _train(work))[1]
     whole = F.col("doc.text")
 

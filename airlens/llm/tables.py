@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlens.sources.tables import new_run_dir, table_path
 
+#: Rows of a few numbers that are broadcast at most, about 50 MB.
+BROADCAST_ROWS = 2_000_000
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored Parquet table, with the columns it has."""
@@ -23,7 +29,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders that ``stored`` made for these tables, once nothing reads them any more."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table with a broadcast hint if it has few enough rows; else joins shuffle it."""
+    return F.broadcast(df) if df.count() <= rows else df
 
 
 def key_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

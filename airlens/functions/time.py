@@ -27,7 +27,7 @@ def utc_clock(iso_string) -> Column:
     Text without an offset is read as UTC. NULL when it is not a timestamp.
     """
     s = _col(iso_string)
-    zoned = F.when(s.rlike(r"(Z|[+-][0-9][0-9]:?[0-9][0-9])$"), s).otherwise(F.concat(s, F.lit("Z")))
+    zoned = F.when(s.rlike(r"(Z|[T ][0-9:.]+[+-][0-9][0-9](:?[0-9][0-9])?)$"), s).otherwise(F.concat(s, F.lit("Z")))
     return F.timestamp_add("MICROSECOND", F.unix_micros(zoned.try_cast("timestamp")), _ntz_epoch())
 
 

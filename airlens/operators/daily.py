@@ -34,29 +34,9 @@ def reading_date(ts="recorded_at") -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
-# Readings below this magnitude are summed as whole micro-units in a 64-bit
-# integer, which is exact and much cheaper than a wide decimal sum; anything
-# larger (never a real PM2.5 value) goes to a separate decimal sum.
-_MICRO = 1_000_000
-_SMALL_LIMIT = 1_000_000
-
-
-def reading_sums(c: str = "pm25_value") -> list[Column]:
-    """Aggregates ``_small`` (micro-units as bigint) and ``_big`` (decimal) of a reading column."""
-    small = F.when(F.abs(F.col(c)) < _SMALL_LIMIT, (F.col(c) * _MICRO).cast("long"))
-    big = F.when(F.abs(F.col(c)) >= _SMALL_LIMIT, F.col(c))
-    return [F.sum(small).alias("_small"), F.sum(big).alias("_big")]
-
-
-def mean_from_sums(small: Column, big: Column, count: Column) -> Column:
-    """Mean of the readings from the two partial sums; NULL for a zero count.
-
-    Without huge readings this is the exact sum over the count, correctly
-    rounded once to a double.
-    """
-    total = F.coalesce(small, F.lit(0)).cast("double") / F.lit(float(_MICRO))
-    total = F.when(big.isNull(), total).otherwise(total + big.cast("double"))
-    return F.try_divide(total, count.cast("double"))
+def exact_mean(total: Column, count: Column) -> Column:
+    """Mean as a double from an exact decimal sum and a count; NULL for a zero count."""
+    return F.try_divide(total.cast("double"), count.cast("double"))
 
 
 def daily_pm25(staged: DataFrame) -> DataFrame:
@@ -71,7 +51,7 @@ def daily_pm25(staged: DataFrame) -> DataFrame:
     return (
         staged.groupBy("city", reading_date().alias("reading_date"))
         .agg(
-            *reading_sums("pm25_value"),
+            F.sum("pm25_value").alias("_sum"),
             F.count("pm25_value").alias("_n"),
             F.max("pm25_value").alias("_max"),
             F.count(F.lit(1)).alias("num_readings"),
@@ -79,7 +59,7 @@ def daily_pm25(staged: DataFrame) -> DataFrame:
         .select(
             "city",
             "reading_date",
-            mean_from_sums(F.col("_small"), F.col("_big"), F.col("_n")).alias("avg_pm25"),
+            exact_mean(F.col("_sum"), F.col("_n")).alias("avg_pm25"),
             F.col("_max").cast("double").alias("max_pm25"),
             "num_readings",
         )
@@ -120,20 +100,16 @@ def aqi_categories(trends: DataFrame) -> DataFrame:
     )
 
 
-def rounded_mean_from_sums(small: str, big: str, count: str, places: int = 2) -> Column:
-    """Mean rounded to ``places`` with halves away from zero, from the two partial sums.
+def rounded_mean(total: str, count: str, places: int = 2) -> Column:
+    """Mean rounded once to ``places`` with halves away from zero, from an exact decimal sum and a count.
 
-    Arguments name the columns holding the micro-unit sum, the side-sum of huge
-    readings and the count. Without huge readings the rounding is integer
-    arithmetic: ``sign(S) * ((2|S| + d) div 2d)`` with ``d = count * 10^(6 - places)``.
+    Integer arithmetic on micro-units S: ``sign(S) * ((2|S| + d) div 2d)`` with
+    ``d = count * 10^(6 - places)``. NULL for a zero count.
     """
-    s = f"coalesce({small}, 0L)"
-    d = f"({count} * {10 ** (6 - places)}L)"
+    s = f"cast({total} * 1000000 AS decimal(38,0))"
+    d = f"cast({count} * {10 ** (6 - places)}L AS decimal(38,0))"
     units = F.expr(f"signum({s}) * ((abs({s}) * 2 + {d}) div ({d} * 2))")
-    fast = units.cast("double") / F.lit(float(10 ** places))
-    exact = F.try_divide(F.expr(s).cast("decimal(38,6)") / F.lit(_MICRO) + F.col(big), F.col(count))
-    slow = round_half_away(exact, places)
-    return F.when(F.col(count) == 0, F.lit(None).cast("double")).when(F.col(big).isNull(), fast).otherwise(slow)
+    return F.when(F.col(count) > 0, units.cast("double") / F.lit(float(10 ** places)))
 
 
 def daily_weather(raw_weather: DataFrame) -> DataFrame:
@@ -144,11 +120,8 @@ def daily_weather(raw_weather: DataFrame) -> DataFrame:
     """
     aggs, outs = [], []
     for column, name in (("temperature", "avg_temp"), ("humidity", "avg_humidity"), ("wind_speed", "avg_wind_speed")):
-        small, big = reading_sums(column)
-        aggs += [small.alias(f"_s_{column}"), big.alias(f"_b_{column}"), F.count(column).alias(f"_n_{column}")]
-        outs.append(
-            rounded_mean_from_sums(f"_s_{column}", f"_b_{column}", f"_n_{column}").alias(name)
-        )
+        aggs += [F.sum(column).alias(f"_s_{column}"), F.count(column).alias(f"_n_{column}")]
+        outs.append(rounded_mean(f"_s_{column}", f"_n_{column}").alias(name))
     return (
         raw_weather.groupBy("city", reading_date().alias("reading_date"))
         .agg(*aggs)
@@ -189,7 +162,7 @@ def daily_pm25_distinct(raw_air: DataFrame) -> DataFrame:
         readings.groupBy("city", reading_date().alias("reading_date"))
         .agg(
             F.count(F.lit(1)).alias("distinct_readings"),
-            *reading_sums("value"),
+            F.sum("value").alias("_sum"),
             F.count("value").alias("_n"),
             F.sum("_rows").alias("num_rows"),
         )
@@ -197,7 +170,7 @@ def daily_pm25_distinct(raw_air: DataFrame) -> DataFrame:
             "city",
             "reading_date",
             "distinct_readings",
-            mean_from_sums(F.col("_small"), F.col("_big"), F.col("_n")).alias("avg_pm25_distinct"),
+            exact_mean(F.col("_sum"), F.col("_n")).alias("avg_pm25_distinct"),
             F.col("num_rows").cast("long").alias("num_rows"),
         )
     )

@@ -7,18 +7,18 @@ against the day number, computed with partial aggregation like any sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions import aqi_category, round_half_even
 
 MIN_DAYS = 4
+DAY_ZERO = "2026-01-01"
 
 
-def day_index(clean: DataFrame) -> DataFrame:
-    """Add ``day_num``: days since the city's first clean day, gaps kept."""
-    first = F.min("reading_date").over(Window.partitionBy("city"))
-    return clean.withColumn("day_num", F.datediff("reading_date", first))
+def _tenths(value: Column) -> Column:
+    """Rounded to one place, halves to even, after dropping the noise of floating-point sums."""
+    return round_half_even(value.cast("decimal(28,9)"), 1)
 
 
 def forecast_next_day(clean: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
@@ -29,33 +29,26 @@ def forecast_next_day(clean: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     with fewer than ``min_days`` days stay with NULL figures.
     """
     days = clean.where(F.col("city").isNotNull() & F.col("avg_pm25").isNotNull())
-    # The first day per city is itself an aggregate, so the day number is
-    # computed after one grouping instead of a window over all days.
-    firsts = days.groupBy("city").agg(F.min("reading_date").alias("_first"))
-    x = F.datediff("reading_date", "_first").cast("double")
+    # A least-squares line does not depend on where days are counted from.
+    x = F.datediff("reading_date", F.lit(DAY_ZERO).cast("date")).cast("double")
     y = F.col("avg_pm25")
-    fit = (
-        days.join(firsts, "city")
-        .withColumn("_x", x)
-        .groupBy("city")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max("reading_date").alias("_last"),
-            F.max("_x").alias("_max_x"),
-            F.regr_slope(y, "_x").alias("_b"),
-            F.regr_intercept(y, "_x").alias("_a"),
-            F.stddev_pop(y).alias("_sd"),
-        )
+    fit = days.groupBy("city").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("reading_date").alias("_last"),
+        F.max(x).alias("_max_x"),
+        F.regr_slope(y, x).alias("_b"),
+        F.regr_intercept(y, x).alias("_a"),
+        F.stddev_pop(y).alias("_sd"),
     )
     enough = F.col("_n") >= min_days
     forecast = F.when(
         enough,
-        F.greatest(F.lit(0.0), round_half_even(F.col("_a") + F.col("_b") * (F.col("_max_x") + 1), 1)),
+        F.greatest(F.lit(0.0), _tenths(F.col("_a") + F.col("_b") * (F.col("_max_x") + 1))),
     )
     return fit.select(
         "city",
         F.date_add("_last", 1).alias("forecast_date"),
         forecast.alias("forecast"),
-        F.when(enough, round_half_even(F.col("_sd") * 0.5, 1)).alias("margin"),
+        F.when(enough, _tenths(F.col("_sd") * 0.5)).alias("margin"),
         F.when(enough, aqi_category(forecast)).alias("aqi_category"),
     )

@@ -55,11 +55,14 @@ def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.daily_weather(_raw_weather(spark, tables_dir))
 
 
+def _joined_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unflagged city-days with their weather, in no order: summaries need none."""
+    return W.pollution_weather_correlation(_trends(spark, tables_dir), _raw_weather(spark, tables_dir))
+
+
 def pollution_weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unflagged city-days joined to same-day weather, with a pattern label, by city and date."""
-    return D.order_by_city_date(
-        W.pollution_weather_correlation(_trends(spark, tables_dir), _raw_weather(spark, tables_dir))
-    )
+    return D.order_by_city_date(_joined_days(spark, tables_dir))
 
 
 def flagged_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,29 +89,29 @@ def pattern_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined city-days per pattern, most frequent first."""
     from pyspark.sql import functions as F
 
-    return W.pattern_counts(pollution_weather_correlation(spark, tables_dir)).orderBy(
+    return W.pattern_counts(_joined_days(spark, tables_dir)).orderBy(
         F.col("days").desc(), F.col("pattern")
     )
 
 
 def city_pattern_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined city-days per city and pattern."""
-    return W.city_pattern_counts(pollution_weather_correlation(spark, tables_dir))
+    return W.city_pattern_counts(_joined_days(spark, tables_dir))
 
 
 def weather_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures of the joined weather-pollution days."""
-    return W.weather_overview(pollution_weather_correlation(spark, tables_dir))
+    return W.weather_overview(_joined_days(spark, tables_dir))
 
 
 def weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled Pearson r of wind and humidity against daily PM2.5."""
-    return W.weather_correlations(pollution_weather_correlation(spark, tables_dir))
+    return W.weather_correlations(_joined_days(spark, tables_dir))
 
 
 def city_weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-city Pearson r of wind and humidity against daily PM2.5."""
-    return W.city_weather_correlations(pollution_weather_correlation(spark, tables_dir))
+    return W.city_weather_correlations(_joined_days(spark, tables_dir))
 
 
 def unmatched_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:

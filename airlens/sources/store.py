@@ -61,6 +61,11 @@ class RunStore:
         marker = self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
         marker.write.mode("overwrite").json(f"{self.root}/{COMMITS}/run={run_id}")
 
+    def is_committed(self, run_id: str) -> bool:
+        """Whether the run's marker exists."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{COMMITS}/run={run_id}/_SUCCESS")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def commits(self) -> DataFrame:
         """Committed runs: run_id, table_name, rows."""
         return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/{COMMITS}/run=*")

@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.operators.daily import SENSOR_ERROR_THRESHOLD, TRENDS_COLUMNS, mean_from_sums, reading_date, reading_sums
+from airlens.operators.daily import SENSOR_ERROR_THRESHOLD, TRENDS_COLUMNS, exact_mean, reading_date
 from airlens.schemas import RAW_AIR_QUALITY
 from airlens.sources.tables import ensure_checkpoint_dir, new_run_dir, stream_parquet, table_path
 
+DAILY = "city string, avg_pm25 double, max_pm25 double, num_readings bigint, likely_sensor_error boolean, reading_date date"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -35,7 +37,7 @@ def merge_daily(spark: SparkSession, updates: DataFrame, target: str, threshold:
     fresh = updates.select(
         "city",
         "reading_date",
-        mean_from_sums(F.col("_small"), F.col("_big"), F.col("_n")).alias("avg_pm25"),
+        exact_mean(F.col("_sum"), F.col("_n")).alias("avg_pm25"),
         F.col("_max").cast("double").alias("max_pm25"),
         F.col("num_readings"),
         F.coalesce(F.col("_max") > F.lit(threshold), F.lit(False)).alias("likely_sensor_error"),
@@ -49,7 +51,7 @@ def merge_daily(spark: SparkSession, updates: DataFrame, target: str, threshold:
         touched = F.col("reading_date").isin([d for d in dates if d is not None])
         if None in dates:
             touched = touched | F.col("reading_date").isNull()
-        stored = spark.read.parquet(target).where(touched).select(*TRENDS_COLUMNS)
+        stored = spark.read.schema(DAILY).parquet(target).where(touched).select(*TRENDS_COLUMNS)
         keys = fresh.select(F.col("city").alias("_c"), F.col("reading_date").alias("_d"))
         untouched = stored.join(
             keys,
@@ -80,7 +82,7 @@ def stream_refresh_daily(
     """Fold every raw air file landed since the last run into the stored daily table."""
     raw = stream_parquet(spark, raw_location, RAW_AIR_QUALITY, max_files_per_trigger)
     totals = raw.groupBy("city", reading_date().alias("reading_date")).agg(
-        *reading_sums("value"),
+        F.sum("value").alias("_sum"),
         F.count("value").alias("_n"),
         F.max("value").alias("_max"),
         F.count(F.lit(1)).alias("num_readings"),
@@ -102,7 +104,9 @@ def stream_refresh_daily(
 
 def read_daily(spark: SparkSession, target: str) -> DataFrame:
     """The stored daily table with its published column order."""
-    return spark.read.parquet(target).select(*TRENDS_COLUMNS)
+    if not _exists(spark, target):
+        return spark.createDataFrame([], DAILY).select(*TRENDS_COLUMNS)
+    return spark.read.schema(DAILY).parquet(target).select(*TRENDS_COLUMNS)
 
 
 def stream_refresh_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -258,11 +258,6 @@ def test_fill_down_matches_window(spark):
     assert as_bag(ours.collect()) == as_bag(ref.collect())
 
 
-def test_day_index_keeps_gaps(spark):
-    clean = clean_series(spark, {"A": [(0, 10), (1, 20), (3, 40)], "B": [(2, 5)]})
-    got = {(r.city, r.day_num) for r in FC.day_index(clean).collect()}
-    assert got == {("A", 0), ("A", 1), ("A", 3), ("B", 0)}
-
 
 def test_huge_readings_still_averaged(spark):
     row = trends_of(spark, [("A", 0, 10), ("A", 0, 2000000.5), ("A", 0, None)]).first()

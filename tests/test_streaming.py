@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators import daily as D
 from airlens.operators import ingest as I
-from airlens.plans.ingestion import LOADED_AIR, REJECTS_SCHEMA, append_air_polls
+from airlens.plans.ingestion import LOADED_AIR, LOADED_WEATHER, REJECTS_SCHEMA, append_air_polls
 from airlens.sources.store import RunStore
 from airlens.sources.tables import read_table
 from airlens.streaming import daily as SD
@@ -88,17 +88,23 @@ def test_daily_stream_counts_late_rows_and_equals_batch(spark, data_root, tmp_pa
     assert got.where(F.col("city") == "Oldtown").first().reading_date.year == 2019
 
 
-def test_dedup_horizon_option_keeps_results(spark, data_root, tmp_path):
+def test_both_feeds_share_a_store_across_restarts_and_new_checkpoints(spark, data_root, tmp_path):
     tables = f"{data_root}/sf0.001"
-    polls = read_table(spark, tables, "air_polls")
+    air, weather = read_table(spark, tables, "air_polls"), read_table(spark, tables, "weather_polls")
     cities = read_table(spark, tables, "cities")
-    landing, scratch = str(tmp_path / "landing"), str(tmp_path / "scratch")
-    land(polls, landing, "all", scratch)
-    land(polls.where(F.col("poll_id") % 2 == 0), landing, "again", scratch)
-    store = SI.stream_ingest_air(
-        spark, landing, cities, str(tmp_path / "store"), str(tmp_path / "ckpt"),
-        max_files_per_trigger=1, dedup_horizon="3650 days",
-    )
-    got = store.read_all("raw_air_quality", LOADED_AIR).select(*I.AIR_COLUMNS)
-    expected = I.air_readings(I.parse_air_polls(polls), cities)
-    assert as_bag(got.collect()) == as_bag(expected.collect())
+    scratch, target = str(tmp_path / "scratch"), str(tmp_path / "store")
+    late = air.where(F.col("poll_id") % 2 == 1).withColumn("polled_at", F.expr("polled_at - interval 100 days"))
+    land(air.where(F.col("poll_id") % 2 == 0), str(tmp_path / "air"), "first", scratch)
+    land(weather, str(tmp_path / "weather"), "all", scratch)
+    SI.stream_ingest_air(spark, str(tmp_path / "air"), cities, target, str(tmp_path / "c1"))
+    SI.stream_ingest_weather(spark, str(tmp_path / "weather"), cities, target, str(tmp_path / "c2"))
+    land(late, str(tmp_path / "air"), "late", scratch)
+    store = SI.stream_ingest_air(spark, str(tmp_path / "air"), cities, target, str(tmp_path / "c1"))
+    loaded = store.read_all("raw_air_quality", LOADED_AIR).select(*I.AIR_COLUMNS)
+    assert as_bag(loaded.collect()) == as_bag(I.air_readings(I.parse_air_polls(air), cities).collect())
+    observed = store.read_all("raw_weather", LOADED_WEATHER).select(*I.WEATHER_COLUMNS)
+    expected = I.weather_readings(I.parse_weather_polls(weather, "Asia/Kolkata"), cities)
+    assert as_bag(observed.collect()) == as_bag(expected.collect())
+    # A new checkpoint is a new query: it appends runs of its own and replaces none.
+    store = SI.stream_ingest_weather(spark, str(tmp_path / "weather"), cities, target, str(tmp_path / "c3"))
+    assert store.read_all("raw_weather", LOADED_WEATHER).count() == 2 * expected.count()

@@ -77,7 +77,8 @@ def covering_masks(radius: int = RADIUS) -> list[int]:
 
 def _linked(prints: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
     """Links (member, first member) of every cluster of fingerprints that steps within the radius connect."""
-    left = prints
+    # Of signed numbers bitwise_count would count the bits of the absolute value.
+    left = prints.view(np.uint64)
     while len(left) > 1:
         root, left = left[0], left[1:]
         reached = [root]
@@ -86,7 +87,7 @@ def _linked(prints: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
             if near.any():
                 found, left = left[near], left[~near]
                 reached.extend(found)
-                yield from ((int(x), int(root)) for x in found)
+                yield from zip(found.view(np.int64).tolist(), [int(root.view(np.int64))] * len(found))
 
 
 def link_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:

@@ -28,7 +28,10 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 4
 #: Differing bits that sketches may have. Of the 40 bits four differ on average at a similarity of 0.8.
 SKETCH_RADIUS = 10
+#: Bits by which lines are compared before their shingles are.
+SHINGLE_BITS = 1024
 _CHARS_AT_ONCE = 1 << 18
+_LINES_AT_ONCE = 256
 _PAD = "\0" * (SHINGLE_CHARS - 1)
 
 
@@ -38,17 +41,21 @@ def shingles(line: str) -> set[str]:
     return {padded[i : i + SHINGLE_CHARS] for i in range(len(line))}
 
 
-def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A row of band keys for each line, from MinHash signatures of its shingles, and its sketch; no line may be empty."""
-    sizes = np.array([len(line) for line in lines])
+def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for the shingle at every character of the joined lines, and where each line begins there."""
     chars = np.frombuffer((_PAD.join(lines) + _PAD).encode("utf-32-le", "replace"), "<u4")
     mixed = np.zeros(len(chars) - len(_PAD), np.uint32)
     for i in range(SHINGLE_CHARS):
         mixed = mixed * np.uint32(0x01000193) ^ chars[i : i + len(mixed)]
     mixed ^= mixed >> 16
     mixed *= np.uint32(0x85EBCA6B)
-    mixed ^= mixed >> 13
-    starts = np.r_[0, np.cumsum(sizes[:-1] + len(_PAD))]
+    return mixed ^ mixed >> 13, np.r_[0, np.cumsum([len(line) + len(_PAD) for line in lines[:-1]], dtype=np.int64)]
+
+
+def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of band keys for each line, from MinHash signatures of its shingles, and its sketch; no line may be empty."""
+    mixed, starts = _shingle_hashes(lines)
+    sizes = np.array([len(line) for line in lines])
     # The places between lines must never be a minimum, so each line is reduced from its start to its end alone.
     edges = np.stack([starts, starts + sizes], 1).ravel()[:-1]
     factors = np.random.default_rng(7).integers(0, 1 << 32, (BANDS * BAND_ROWS, 2), np.uint32) | np.uint32(1)
@@ -104,19 +111,24 @@ def _close_sketches(lines: np.ndarray, sketches: np.ndarray) -> Iterator[np.ndar
 
 
 def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of each bucket that may be similar, under a name made from the lines themselves."""
+    """Lines of each bucket that may be similar, under the smallest of them: what several bands find meets there."""
 
     def named(groups: list[np.ndarray]) -> pa.RecordBatch:
-        names = np.array([xxhash.xxh64_intdigest(g.tobytes()) for g in groups], np.uint64).view(np.int64)
-        columns = np.repeat(names, [len(g) for g in groups]), np.concatenate(groups)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "line"])
+        lines, sizes = np.concatenate(groups), np.array([len(g) for g in groups])
+        names = np.repeat(np.minimum.reduceat(lines, np.cumsum(sizes) - sizes), sizes)
+        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(lines)], ["bucket", "line"])
 
     found: list[np.ndarray] = []
     for group in key_groups(batches, "bucket"):
         lines = group["line"].to_numpy()
         if (lines != lines[0]).any():
-            lines, first = np.unique(lines, return_index=True)
-            found.extend(_close_sketches(lines, group["sketch"].to_numpy()[first]))
+            sketches = group["sketch"].to_numpy()
+            if len(lines) == 2:
+                if int(sketches[0] ^ sketches[1]).bit_count() <= SKETCH_RADIUS:
+                    found.append(lines)
+            else:
+                lines, first = np.unique(lines, return_index=True)
+                found.extend(_close_sketches(lines, sketches[first]))
             if len(found) >= 10_000:
                 yield named(found)
                 found = []
@@ -124,26 +136,63 @@ def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield named(found)
 
 
+def shingle_bits(lines: list[str]) -> np.ndarray:
+    """A row of 64-bit words for each line, with the bits set that the hashes of its shingles name.
+
+    Every bit in which two lines differ stands for a shingle that only one of
+    them has, so lines never differ in more bits than shingles.
+    """
+    mixed, starts = _shingle_hashes(lines)
+    sizes = np.array([len(line) for line in lines])
+    owners = np.repeat(np.arange(len(lines)), sizes)
+    own = np.arange(len(owners)) + (starts - np.cumsum(sizes) + sizes)[owners]
+    bits = np.zeros((len(lines), SHINGLE_BITS), bool)
+    bits[owners, mixed[own] % SHINGLE_BITS] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _with_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _LINES_AT_ONCE):
+            part = batch.slice(at, _LINES_AT_ONCE)
+            lines = part["content"].to_pylist()
+            bits = pa.FixedSizeListArray.from_arrays(shingle_bits(lines).ravel(), SHINGLE_BITS // 64)
+            columns = [*part.columns, pa.array([len(x) for x in lines], pa.int64()), bits]
+            yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "chars", "bits"])
+
+
 def _similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (member, first member) of every cluster in a group that steps of sufficient similarity connect."""
-    for group in key_groups(batches, "bucket"):
-        left = [(line, shingles(text)) for line, text in zip(group["line"].to_pylist(), group["content"].to_pylist())]
-        links = []
+    for group in key_groups(_with_bits(batches), "bucket"):
+        texts, chars = group["content"], group["chars"].to_numpy()
+        bits = group["bits"].flatten().to_numpy().reshape(len(texts), -1)
+        sets: dict[int, set[str]] = {}
+
+        def similar(one: int, other: int) -> bool:
+            for i in (one, other):
+                if i not in sets:
+                    sets[i] = shingles(texts[i].as_py())
+            shared = len(sets[one] & sets[other])
+            return shared >= SIMILARITY * (len(sets[one]) + len(sets[other]) - shared)
+
+        left, members, roots = np.arange(len(texts)), [], []
         while len(left) > 1:
-            (root, own), *left = left
-            reached = [own]
-            while reached and left:
-                own, apart = reached.pop(), []
-                for line, other in left:
-                    shared = len(own & other) if SIMILARITY <= len(own) / len(other) <= 1 / SIMILARITY else 0
-                    if shared >= SIMILARITY * (len(own) + len(other) - shared):
-                        links.append((line, root))
-                        reached.append(other)
-                    else:
-                        apart.append((line, other))
-                left = apart
-        if links:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+            root, left = int(left[0]), left[1:]
+            reached = [root]
+            while reached and len(left):
+                at = reached.pop()
+                # Similar sets differ in a ninth of their joint size at most; a line has no more shingles than characters.
+                most = (chars[left] + chars[at]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+                near = np.bitwise_count(bits[left] ^ bits[at]).sum(1) <= most
+                near[near] = [similar(at, i) for i in left[near].tolist()]
+                if near.any():
+                    reached += left[near].tolist()
+                    members.append(left[near])
+                    roots += [root] * len(members[-1])
+                    left = left[~near]
+        if roots:
+            lines = group["line"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(lines[np.concatenate(members)]), pa.array(lines[roots])], ["a", "b"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

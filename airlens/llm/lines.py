@@ -110,12 +110,19 @@ def _close_sketches(lines: np.ndarray, sketches: np.ndarray) -> Iterator[np.ndar
             yield np.sort(np.concatenate(members))
 
 
+def _set_names(lines: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number for each set of lines, made from its members in any order; sets begin at ``starts``."""
+    mixed = lines.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return np.add.reduceat(mixed ^ mixed >> np.uint64(32), starts).view(np.int64)
+
+
 def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of each bucket that may be similar, under the smallest of them: what several bands find meets there."""
+    """Lines of each bucket that may be similar, under a name made from the lines themselves."""
 
     def named(groups: list[np.ndarray]) -> pa.RecordBatch:
         lines, sizes = np.concatenate(groups), np.array([len(g) for g in groups])
-        names = np.repeat(np.minimum.reduceat(lines, np.cumsum(sizes) - sizes), sizes)
+        names = np.repeat(_set_names(lines, np.cumsum(sizes) - sizes), sizes)
         return pa.RecordBatch.from_arrays([pa.array(names), pa.array(lines)], ["bucket", "line"])
 
     found: list[np.ndarray] = []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.components import components
-from airlens.llm.tables import broadcast_if_small, discard, key_groups, stored
+from airlens.llm.tables import broadcast_if_small, discard, key_groups, stored, whole_groups
 
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
@@ -28,11 +28,10 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 4
 #: Differing bits that sketches may have. Of the 40 bits four differ on average at a similarity of 0.8.
 SKETCH_RADIUS = 10
-#: Bits by which lines are compared before their shingles are.
-SHINGLE_BITS = 1024
 _CHARS_AT_ONCE = 1 << 18
 _LINES_AT_ONCE = 256
 _PAD = "\0" * (SHINGLE_CHARS - 1)
+_CODE_WEIGHTS = np.random.default_rng(5).integers(0, 1 << 64, SHINGLE_CHARS, np.uint64) | np.uint64(1)
 
 
 def shingles(line: str) -> set[str]:
@@ -125,73 +124,60 @@ def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         names = np.repeat(_set_names(lines, np.cumsum(sizes) - sizes), sizes)
         return pa.RecordBatch.from_arrays([pa.array(names), pa.array(lines)], ["bucket", "line"])
 
-    found: list[np.ndarray] = []
-    for group in key_groups(batches, "bucket"):
-        lines = group["line"].to_numpy()
-        if (lines != lines[0]).any():
-            sketches = group["sketch"].to_numpy()
-            if len(lines) == 2:
-                if int(sketches[0] ^ sketches[1]).bit_count() <= SKETCH_RADIUS:
-                    found.append(lines)
-            else:
-                lines, first = np.unique(lines, return_index=True)
-                found.extend(_close_sketches(lines, sketches[first]))
-            if len(found) >= 10_000:
-                yield named(found)
-                found = []
-    if found:
-        yield named(found)
-
-
-def shingle_bits(lines: list[str]) -> np.ndarray:
-    """A row of 64-bit words for each line, with the bits set that the hashes of its shingles name.
-
-    Every bit in which two lines differ stands for a shingle that only one of
-    them has, so lines never differ in more bits than shingles.
-    """
-    mixed, starts = _shingle_hashes(lines)
-    sizes = np.array([len(line) for line in lines])
-    owners = np.repeat(np.arange(len(lines)), sizes)
-    own = np.arange(len(owners)) + (starts - np.cumsum(sizes) + sizes)[owners]
-    bits = np.zeros((len(lines), SHINGLE_BITS), bool)
-    bits[owners, mixed[own] % SHINGLE_BITS] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
-
-
-def _with_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, _LINES_AT_ONCE):
-            part = batch.slice(at, _LINES_AT_ONCE)
-            lines = part["content"].to_pylist()
-            bits = pa.FixedSizeListArray.from_arrays(shingle_bits(lines).ravel(), SHINGLE_BITS // 64)
-            columns = [*part.columns, pa.array([len(x) for x in lines], pa.int64()), bits]
-            yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "chars", "bits"])
+    for whole in whole_groups(batches, "bucket"):
+        keys, lines, sketches = (whole[name].to_numpy() for name in ("bucket", "line", "sketch"))
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        several = np.minimum.reduceat(lines, starts) != np.maximum.reduceat(lines, starts)
+        pairs = starts[several & (sizes == 2)]
+        pairs = pairs[np.bitwise_count(sketches[pairs] ^ sketches[pairs + 1]) <= SKETCH_RADIUS]
+        found = list(np.stack([lines[pairs], lines[pairs + 1]], 1))
+        for start, size in zip(starts[several & (sizes > 2)], sizes[several & (sizes > 2)]):
+            own, first = np.unique(lines[start : start + size], return_index=True)
+            found.extend(_close_sketches(own, sketches[start : start + size][first]))
+        if found:
+            yield named(found)
+
+
+def shingle_codes(lines: list[str]) -> list[np.ndarray]:
+    """The distinct shingles of each line as ascending 64-bit codes; two shingles share one by a chance of 1 in 2**64."""
+    chars = np.frombuffer((_PAD.join(lines) + _PAD).encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+    mixed = chars[: len(chars) - len(_PAD)] * _CODE_WEIGHTS[0]
+    for i, weight in enumerate(_CODE_WEIGHTS[1:], 1):
+        mixed += chars[i : i + len(mixed)] * weight
+    found, start = [], 0
+    for line in lines:
+        codes = mixed[start : start + len(line)]
+        codes.sort()
+        first = np.empty(len(codes), bool)
+        first[0] = True
+        np.not_equal(codes[1:], codes[:-1], out=first[1:])
+        found.append(codes[first])
+        start += len(line) + len(_PAD)
+    return found
 
 
 def _similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (member, first member) of every cluster in a group that steps of sufficient similarity connect."""
-    for group in key_groups(_with_bits(batches), "bucket"):
-        texts, chars = group["content"], group["chars"].to_numpy()
-        bits = group["bits"].flatten().to_numpy().reshape(len(texts), -1)
-        sets: dict[int, set[str]] = {}
-
-        def similar(one: int, other: int) -> bool:
-            for i in (one, other):
-                if i not in sets:
-                    sets[i] = shingles(texts[i].as_py())
-            shared = len(sets[one] & sets[other])
-            return shared >= SIMILARITY * (len(sets[one]) + len(sets[other]) - shared)
-
-        left, members, roots = np.arange(len(texts)), [], []
+    for group in key_groups(batches, "bucket"):
+        codes = shingle_codes(group["content"].to_pylist())
+        sizes = np.array([len(c) for c in codes])
+        left, members, roots = np.arange(len(codes)), [], []
         while len(left) > 1:
             root, left = int(left[0]), left[1:]
             reached = [root]
             while reached and len(left):
                 at = reached.pop()
-                # Similar sets differ in a ninth of their joint size at most; a line has no more shingles than characters.
-                most = (chars[left] + chars[at]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
-                near = np.bitwise_count(bits[left] ^ bits[at]).sum(1) <= most
-                near[near] = [similar(at, i) for i in left[near].tolist()]
+                # Sets of too different sizes can't be similar.
+                near = np.minimum(sizes[left], sizes[at]) >= SIMILARITY * np.maximum(sizes[left], sizes[at])
+                for start in range(0, len(left), _LINES_AT_ONCE):
+                    part = near[start : start + _LINES_AT_ONCE]
+                    if part.any():
+                        asked = left[start : start + _LINES_AT_ONCE][part]
+                        others = np.concatenate([codes[i] for i in asked])
+                        places = np.minimum(np.searchsorted(codes[at], others), sizes[at] - 1)
+                        shared = np.add.reduceat(codes[at][places] == others, np.cumsum(sizes[asked]) - sizes[asked], dtype=np.int64)
+                        part[part] = shared >= SIMILARITY * (sizes[asked] + sizes[at] - shared)
                 if near.any():
                     reached += left[near].tolist()
                     members.append(left[near])

@@ -28,7 +28,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs the running step only.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[table] = path
     return table
@@ -46,30 +46,29 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def key_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Groups of two or more rows with equal ``key``, from batches sorted by that integer column."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of batches sorted by the integer column ``key``, cut so that rows with equal keys stay together."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
-        keys = batch[key].to_numpy()
-        if not len(keys):
+        if not batch.num_rows:
             continue
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        starts, ends = np.r_[0, cuts], np.r_[cuts, len(keys)]
-        if held and keys[0] != last:
-            yield from _whole(held)
+        keys = batch[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or held and keys[0] != last:
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
             held = []
-        if held and len(cuts):
-            yield from _whole([*held, batch.slice(0, ends[0])])
-            held, starts, ends = [], starts[1:], ends[1:]
-        inner = np.flatnonzero(ends[:-1] - starts[:-1] > 1)
-        for start, end in zip(starts[inner], ends[inner]):
-            yield batch.slice(start, end - start)
-        held.append(batch.slice(starts[-1]))
+        held.append(batch.slice(cut))
         last = keys[-1]
-    yield from _whole(held)
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _whole(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if sum(p.num_rows for p in parts) > 1:
-        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+def key_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Groups of two or more rows with equal ``key``, from batches sorted by that integer column."""
+    for whole in whole_groups(batches, key):
+        keys = whole[key].to_numpy()
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
+            yield whole.slice(start, size)

@@ -30,6 +30,8 @@ BANDS, BAND_ROWS = 10, 4
 SKETCH_RADIUS = 10
 _CHARS_AT_ONCE = 1 << 18
 _LINES_AT_ONCE = 256
+#: Bits by which lines are compared before their shingles are.
+SHINGLE_BITS = 1024
 _PAD = "\0" * (SHINGLE_CHARS - 1)
 _CODE_WEIGHTS = np.random.default_rng(5).integers(0, 1 << 64, SHINGLE_CHARS, np.uint64) | np.uint64(1)
 
@@ -157,19 +159,32 @@ def shingle_codes(lines: list[str]) -> list[np.ndarray]:
     return found
 
 
+def shingle_bits(codes: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """A row of 64-bit words for each set of codes, with the bits set that the codes name.
+
+    Every bit in which two rows differ stands for a code that only one of the
+    sets has, so rows never differ in more bits than their sets do in codes.
+    """
+    bits = np.zeros((len(codes), SHINGLE_BITS), bool)
+    bits[np.repeat(np.arange(len(codes)), sizes), np.concatenate(codes) % SHINGLE_BITS] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 def _similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (member, first member) of every cluster in a group that steps of sufficient similarity connect."""
     for group in key_groups(batches, "bucket"):
         codes = shingle_codes(group["content"].to_pylist())
         sizes = np.array([len(c) for c in codes])
+        bits = shingle_bits(codes, sizes)
         left, members, roots = np.arange(len(codes)), [], []
         while len(left) > 1:
             root, left = int(left[0]), left[1:]
             reached = [root]
             while reached and len(left):
                 at = reached.pop()
-                # Sets of too different sizes can't be similar.
-                near = np.minimum(sizes[left], sizes[at]) >= SIMILARITY * np.maximum(sizes[left], sizes[at])
+                # Similar sets differ in a ninth of their joint size at most.
+                most = (sizes[left] + sizes[at]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+                near = np.bitwise_count(bits[left] ^ bits[at]).sum(1) <= most
                 for start in range(0, len(left), _LINES_AT_ONCE):
                     part = near[start : start + _LINES_AT_ONCE]
                     if part.any():

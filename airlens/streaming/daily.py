@@ -4,71 +4,53 @@ The raw air table is read as a file stream. A streaming aggregation in update
 mode keeps, per city and day, the exact sum of readings, the value count, the
 maximum and the row count in the state store, with no watermark: a reading
 recorded years before it arrives still updates its own day, as a view over
-the raw table would. Each micro-batch emits only the city-days it touched;
-``foreachBatch`` merges them into the stored table, which is partitioned by
-date, and rewrites only the touched date partitions. A replayed batch starts
-from the same state version and so writes the same rows again.
+the raw table would. Each micro-batch emits only the city-days it touched.
+``foreachBatch`` appends them to a run store as a newer version of these
+city-days and then commits the run; readers take the newest committed version
+of each. Nothing stored is ever overwritten, so a job that dies midway changes
+nothing, and a replayed batch writes the same version again or, if it was
+committed, is skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airlens.operators.daily import SENSOR_ERROR_THRESHOLD, TRENDS_COLUMNS, exact_mean, reading_date
 from airlens.schemas import RAW_AIR_QUALITY
-from airlens.sources.tables import ensure_checkpoint_dir, new_run_dir, stream_parquet, table_path
-
-DAILY = "city string, avg_pm25 double, max_pm25 double, num_readings bigint, likely_sensor_error boolean, reading_date date"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
-def merge_daily(spark: SparkSession, updates: DataFrame, target: str, threshold: float) -> None:
-    """Replace the touched city-days in the stored daily table, rewriting touched dates only."""
+from airlens.sources.store import RunStore
+from airlens.sources.tables import new_run_dir, stream_parquet, table_path
+from airlens.streaming.ingest import batch_run_id
+
+DAILY = "daily_city_pm25"
+VERSIONS = T.StructType([
+    T.StructField("city", T.StringType()),
+    T.StructField("reading_date", T.DateType()),
+    T.StructField("avg_pm25", T.DoubleType()),
+    T.StructField("max_pm25", T.DoubleType()),
+    T.StructField("num_readings", T.LongType()),
+    T.StructField("likely_sensor_error", T.BooleanType()),
+    T.StructField("version", T.LongType()),
+])
+
+
+def append_daily(updates: DataFrame, store: RunStore, run_id: str, threshold: float) -> None:
+    """Store the touched city-days as their newest version, then commit the run."""
+    version = store.max_id(DAILY, exclude_run=run_id) + 1
     fresh = updates.select(
         "city",
         "reading_date",
         exact_mean(F.col("_sum"), F.col("_n")).alias("avg_pm25"),
         F.col("_max").cast("double").alias("max_pm25"),
-        F.col("num_readings"),
+        "num_readings",
         F.coalesce(F.col("_max") > F.lit(threshold), F.lit(False)).alias("likely_sensor_error"),
+        F.lit(version).cast("bigint").alias("version"),
     )
-    merged = fresh
-    if _exists(spark, target):
-        # At most one entry per calendar date, so the list is bounded by the
-        # span of history, not by the data; filtering the partition column
-        # prunes the scan to the touched dates.
-        dates = [r[0] for r in fresh.select("reading_date").distinct().collect()]
-        touched = F.col("reading_date").isin([d for d in dates if d is not None])
-        if None in dates:
-            touched = touched | F.col("reading_date").isNull()
-        stored = spark.read.schema(DAILY).parquet(target).where(touched).select(*TRENDS_COLUMNS)
-        keys = fresh.select(F.col("city").alias("_c"), F.col("reading_date").alias("_d"))
-        untouched = stored.join(
-            keys,
-            stored["city"].eqNullSafe(keys["_c"]) & stored["reading_date"].eqNullSafe(keys["_d"]),
-            "left_anti",
-        )
-        merged = untouched.unionByName(fresh)
-    # The stored table is read and rewritten in one job: cut the lineage first.
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    (
-        merged.repartition("reading_date")  # one file per rewritten date
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("reading_date")
-        .parquet(target)
-    )
+    path = store.write(fresh, DAILY, run_id)
+    rows = store.spark.read.schema(VERSIONS).parquet(path).count()
+    store.commit(run_id, {DAILY: rows}, {DAILY: version})
 
 
 def stream_refresh_daily(
@@ -79,7 +61,8 @@ def stream_refresh_daily(
     threshold: float = SENSOR_ERROR_THRESHOLD,
     max_files_per_trigger: int | None = None,
 ) -> str:
-    """Fold every raw air file landed since the last run into the stored daily table."""
+    """Fold every raw air file landed since the last run into the daily table stored under ``target``."""
+    store = RunStore(spark, target)
     raw = stream_parquet(spark, raw_location, RAW_AIR_QUALITY, max_files_per_trigger)
     totals = raw.groupBy("city", reading_date().alias("reading_date")).agg(
         F.sum("value").alias("_sum"),
@@ -89,7 +72,9 @@ def stream_refresh_daily(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_daily(spark, batch, target, threshold)
+        run_id = batch_run_id(batch, "daily", batch_id)
+        if not store.is_committed(run_id):
+            append_daily(batch, store, run_id, threshold)
 
     query = (
         totals.writeStream.outputMode("update")
@@ -103,10 +88,12 @@ def stream_refresh_daily(
 
 
 def read_daily(spark: SparkSession, target: str) -> DataFrame:
-    """The stored daily table with its published column order."""
-    if not _exists(spark, target):
-        return spark.createDataFrame([], DAILY).select(*TRENDS_COLUMNS)
-    return spark.read.schema(DAILY).parquet(target).select(*TRENDS_COLUMNS)
+    """The stored daily table: the newest committed version of every city-day, none before the first run."""
+    figures = [c for c in TRENDS_COLUMNS if c not in ("city", "reading_date")]
+    newest = RunStore(spark, target).read_all(DAILY, VERSIONS).groupBy("city", "reading_date").agg(
+        F.max_by(F.struct(*figures), "version").alias("_newest")
+    )
+    return newest.select("city", "reading_date", "_newest.*").select(*TRENDS_COLUMNS)
 
 
 def stream_refresh_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,3 +109,24 @@ def test_both_feeds_share_a_store_across_restarts_and_new_checkpoints(spark, dat
     # A new checkpoint is a new query: it appends runs of its own and replaces none.
     store = SI.stream_ingest_weather(spark, str(tmp_path / "weather"), cities, target, str(tmp_path / "c3"))
     assert store.read_all("raw_weather", LOADED_WEATHER).count() == 2 * expected.count()
+
+
+def test_daily_table_survives_a_failure_before_its_commit(spark, data_root, tmp_path, monkeypatch):
+    raw = read_table(spark, f"{data_root}/sf0.001", "raw_air_quality")
+    landing, scratch = str(tmp_path / "landing"), str(tmp_path / "scratch")
+    target, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    land(raw.where(F.col("id") % 2 == 0), landing, "first", scratch)
+    SD.stream_refresh_daily(spark, landing, target, ckpt)
+    before = as_bag(SD.read_daily(spark, target).collect())
+    land(raw.where(F.col("id") % 2 == 1), landing, "second", scratch)
+
+    def fail(*args):
+        raise OSError("made-up failure between writing and committing")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(RunStore, "commit", fail)
+        with pytest.raises(Exception, match="made-up failure"):
+            SD.stream_refresh_daily(spark, landing, target, ckpt)
+    assert as_bag(SD.read_daily(spark, target).collect()) == before
+    SD.stream_refresh_daily(spark, landing, target, ckpt)
+    assert as_bag(SD.read_daily(spark, target).collect()) == as_bag(D.city_pollution_trends(raw).collect())

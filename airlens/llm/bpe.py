@@ -30,7 +30,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _WINDOW = 4096
 _PIECE = 1 << 16
 _GAP = re.compile(r"\S(?=\s)")
-_CACHED = 150_000
+_CACHED = 400_000
 _CACHED_LENGTH = 40
 #: White space as Unicode has it; Python's own \s also takes four control characters.
 _SPACE = "\t-\r \x85\xa0  -     　"

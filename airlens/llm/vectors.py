@@ -76,6 +76,18 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*part.columns, keys], [*part.schema.names, "keys"])
 
 
+def _join_linked(root: np.ndarray, members: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """``root``, the first member of each vector's component, once row i of ``near`` has linked ``members[i]``."""
+    for i in np.flatnonzero(near.any(1)):
+        roots = root[near[i]]
+        first, last = min(roots.min(), root[members[i]]), max(roots.max(), root[members[i]])
+        if first != last:
+            joined = np.arange(len(root))
+            joined[roots] = joined[root[members[i]]] = first
+            root = joined[root]
+    return root
+
+
 def _close_vectors(cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_groups(batches, "bucket"):
@@ -91,7 +103,7 @@ def _close_vectors(cosine: float):
                 for i in range(table):  # a pair counts in the first table that it meets in
                     near &= keys[rows, i][:, None] != keys[:, i]
                 links[rows] = near @ copies
-                root[rows] = np.where(near.any(1), np.minimum(near.argmax(1), root[rows]), root[rows])
+                root = _join_linked(root, np.arange(len(ids))[rows], near)
             found = links > 0
             if found.any():
                 columns = [ids[found], links[found], ids[root[found]]]

@@ -191,6 +191,17 @@ def test_embedding_links_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in range(900, 905))
 
 
+def test_chains_of_embeddings_are_one_component(spark):
+    # Each chain's ends are too far apart to be linked, and its middle comes last.
+    draw = np.random.default_rng(9)
+    rows = []
+    for chain in range(40):
+        plane = np.linalg.qr(draw.standard_normal((32, 2)))[0].T
+        rows += [(3 * chain + i, (np.cos(a) * plane[0] + np.sin(a) * plane[1]).tolist(), 0) for i, a in enumerate((0, 0.24, 0.12))]
+    found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (1 + (i % 3 == 2), i - i % 3) for i in range(120)}
+
+
 def test_nearest_equal_brute_force(spark):
     table, rows = embeddings(spark)
     good = {i: np.array(v) for i, v, _ in rows if i not in range(900, 904)}

@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.llm.bpe import Known
@@ -115,18 +115,24 @@ def held_out() -> Column:
 def learn(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
     """Sample text by language from ``docs(doc_id, text, lang)``, without the held-out documents.
 
-    Documents are taken whole in the order of a hash of their text until a
-    language has ``sample_chars`` characters. Rows whose lang or text is NULL
-    teach nothing; no labelled text gives no language.
+    Distinct texts are taken whole in the order of their hash until a language
+    has ``sample_chars`` characters, so every language with a labelled text gets
+    a sample, however long or often repeated its texts are. Rows whose lang is
+    NULL, or whose text is NULL or begins with ``sample_chars`` characters
+    without a letter, teach nothing; no labelled text gives no language.
     """
-    text, size = F.col("text"), F.length("text")
-    labelled = docs.where(~held_out() & F.col("lang").isNotNull() & (size > 0)).select("lang", "text")
-    chars = labelled.groupBy("lang").agg(F.sum(size).alias("chars"))
-    place = F.pmod(F.xxhash64(text), F.lit(1 << 40)) / F.lit(1 << 40)
-    # Four times the text needed, so that a few long documents leave no language short.
-    chosen = labelled.join(F.broadcast(chars), "lang").where(place * F.col("chars") < 4 * sample_chars)
+    start = F.left("text", F.lit(sample_chars))
+    labelled = docs.where(~held_out() & F.col("lang").isNotNull() & start.rlike(r"\p{L}"))
+    # Each level holds about as many hashes as all below it, so the lowest ones that suffice hold little more than needed.
+    level = F.length(F.bin(F.col("hash").bitwiseXOR(F.lit(-(1 << 63))))).alias("level")
+    hashed = labelled.select("lang", F.xxhash64("text").alias("hash"), start.alias("text"))
+    sizes = hashed.groupBy("lang", "hash").agg(F.max(F.length("text")).alias("chars"))
+    levels = sizes.groupBy("lang", level).agg(F.sum("chars").alias("chars"))
+    below = F.sum("chars").over(Window.partitionBy("lang").orderBy("level")) - F.col("chars")
+    needed = levels.withColumn("below", below).where(F.col("below") < sample_chars).select("lang", "level")
+    chosen = hashed.select("*", level).join(F.broadcast(needed), ["lang", "level"]).dropDuplicates(["lang", "hash"])
     samples: dict[str, str] = {}
-    for row in chosen.select("lang", F.left("text", F.lit(sample_chars)).alias("text")).sort("lang", F.xxhash64("text")).toLocalIterator():
+    for row in chosen.select("lang", "text").sort("lang", "hash").toLocalIterator():
         have = samples.get(row.lang, "")
         if len(have) < sample_chars:
             samples[row.lang] = f"{have} {row.text}"[: sample_chars + 1]

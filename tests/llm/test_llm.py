@@ -124,6 +124,18 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.identify(docs, ()).collect()} == {"und"}
 
 
+def test_every_labelled_language_gets_a_sample(spark):
+    # Made up: texts far longer than a sample, one text repeated very often, and one language with a single text.
+    draw = random.Random(5)
+    rows = [(f"x{i % 20}", sentence(draw, 400)) for i in range(100)]
+    rows += [("often", "again and again")] * 500 + [("often", sentence(draw, 9)) for _ in range(40)] + [("once", "only this")] * 9
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(rows)], "doc_id bigint, text string, lang string")
+    samples = dict(language.learn(docs, 100))
+    assert samples.keys() == {lang for lang, _ in rows} and samples["once"].strip() == "only this"
+    assert all(len(text) >= 100 for lang, text in samples.items() if lang != "once")
+    assert samples["often"].count("again and again") <= 1
+
+
 def test_phrases_are_longest_matches():
     text = "abracadabra banana bandana"
     automaton = language.SuffixAutomaton(text)

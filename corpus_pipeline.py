@@ -5,15 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlens.llm import language, lines, packing, pii, simhash
 from airlens.llm.tables import read, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; texts without one (NULL, or not a letter) go. A missing label is filled in."""
+    """Documents in a language; texts without one (NULL, or not a letter) go. A missing label is filled in.
+
+    Where no labelled text tells languages apart, it is filled in as unknown.
+    """
     columns = docs.columns
-    found = language.identify(docs, language.learn(docs)).where(f"lang_pred <> '{language.UNKNOWN}'")
+    found = language.identify(docs, language.learn(docs))
+    found = found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
     return found.selectExpr(*["coalesce(lang, lang_pred) AS lang" if c == "lang" else f"`{c}`" for c in columns])
 
 

@@ -12,6 +12,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airlens.llm import bpe, chat, language, lines, packing, pii, simhash, vectors, web_text
 from airlens.llm.chat_digest import conversation_digests
 from airlens.llm.components import components
@@ -136,6 +137,13 @@ def test_every_labelled_language_gets_a_sample(spark):
     assert samples["often"].count("again and again") <= 1
 
 
+def test_documents_stay_where_no_language_was_learned(spark):
+    rows = [(1, "some words", None), (2, "12 ½!", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(map(tuple, found.collect())) == [(1, "some words", "und"), (4, "é", "und")]
+
+
 def test_phrases_are_longest_matches():
     text = "abracadabra banana bandana"
     automaton = language.SuffixAutomaton(text)

@@ -37,6 +37,8 @@ _ENCLOSING = frozenset(
     "article aside blockquote button details dialog div dl fieldset figure footer form header main nav ol section table ul".split()
 )
 _ASIDE = frozenset("aside button dialog fieldset footer form nav".split())
+#: Those of them that never enclose the article; a form or a layout's class can enclose the whole page.
+_NEVER_AROUND = _ASIDE - {"fieldset", "form"}
 #: Words in class, id and role that name parts of a page beside its article.
 _ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
@@ -60,18 +62,21 @@ class Block(NamedTuple):
 
 
 def _place(tag: str, attributes: str, around: int) -> int:
-    """What an element says about its content, given the place it is in."""
-    if around < 0 or tag in _ASIDE or (tag == "header" and around == 0):
-        return -1
-    if attributes:
-        if _HIDDEN.search(attributes):
-            return -1
-        words = {w.lower() for names in _NAMES.findall(attributes) for w in _WORD_PARTS.findall("".join(names))}
-        if words & _ASIDE_WORDS:
-            return -1
-        if words & _ARTICLE_WORDS:
-            return 1
-    return 1 if tag in ("article", "main") else around
+    """What an element says about its content, given the place it is in.
+
+    -1 gives way to an article further inside. -2 does not: it stands for parts
+    that lie within an article, or that cannot enclose one.
+    """
+    if around == -2 or attributes and _HIDDEN.search(attributes):
+        return -2
+    words = {w.lower() for names in _NAMES.findall(attributes) for w in _WORD_PARTS.findall("".join(names))}
+    if tag == "main":
+        return 1
+    if tag in _ASIDE or (tag == "header" and around == 0) or words & _ASIDE_WORDS:
+        return -2 if around > 0 or tag in _NEVER_AROUND else -1
+    if tag == "article" or (words & _ARTICLE_WORDS and around == 0):
+        return 1
+    return around
 
 
 def blocks(page: str) -> list[Block]:
@@ -88,7 +93,7 @@ def blocks(page: str) -> list[Block]:
         if words:
             place = own if own is not None else enclosing[-1][1] if enclosing else 0
             density = len(html.unescape("".join(linked)).split()) / len(words)
-            found.append(Block(" ".join(words), len(words), min(1.0, density), place))
+            found.append(Block(" ".join(words), len(words), min(1.0, density), max(-1, place)))
         parts.clear()
         linked.clear()
 
@@ -132,11 +137,17 @@ LABELLED = """
 3 0 45 0 90 0 -1 0    80 0 33 0.1 5 0 -1 0  2 1 150 0 70 0 -1 0   99 0 20 0 80 0 -1 0   40 0 9 0 200 0 -1 0
 8 0 10 0 50 0 1 1     10 0 80 0 60 0 1 1    60 0 1 0 70 0 1 1     70 0 2 0 7 0 1 1      0 0 12 0 1 0 1 1
 5 1 9 0 40 0 1 1      90 0 45 0.1 30 0 1 1  30 0 4 1 50 0 1 1     45 0 30 0.4 8 0 1 1   1 0 1 0 1 0 1 1
-20 0 6 0.5 30 0 1 1   3 1 150 0 5 1 1 1     0 0 3 0 0 0 1 1       2 0 300 0.05 2 0 1 1  9 0 3 1 4 1 1 1
+20 0 6 0.5 30 0 1 1   3 1 150 0 5 1 1 1     0 0 3 0 0 0 1 1       2 0 300 0.05 2 0 1 1  9 0 3 1 4 1 1 0
 0 0 3 1 4 1 0 0       4 1 2 1 3 1 0 0       3 1 5 0 2 1 0 0       50 0 6 0.8 4 1 0 0    12 1 30 0.9 8 1 0 0
 4 1 6 0 60 0 0 0      1 1 3 1 90 0 0 0      70 0 6 0 2 1 0 0      6 1 2 0 45 0 0 0      8 0 5 1 70 0 0 0
 2 1 4 0 3 0 0 0       4 0 3 0 2 1 0 0       70 0 5 1 6 1 0 0      5 1 20 0.7 40 0 0 0   3 0 7 0 0 0 0 0
 4 1 60 0 45 0 0 1     60 0 45 0 70 0 0 1    45 0 70 0.1 5 1 0 1   80 0 20 0 65 0 0 1    3 0 35 0 50 0 0 1
+4 1 5 1 3 1 1 0       2 1 7 1 6 1 1 0       6 1 3 1 0 0 1 0       5 1 7 1 3 0 1 1       60 0 5 1 4 1 1 0
+5 1 7 1 45 0 1 1      80 0 6 1 70 0 1 1     3 0 5 1 60 0 1 1      90 0 8 1 30 0 1 1     0 0 6 1 40 0 1 1
+4 1 3 0 40 0 1 1       2 1 2 0 5 0 1 1       30 0 40 0 5 1 1 1     6 0 3 0 4 1 1 1       5 1 2 0 4 1 1 1
+6 1 4 0 3 1 1 1       90 0 5 0 6 1 1 1      3 1 5 0 0 0 1 1       5 1 12 0.2 6 1 1 1    70 0 8 0.3 4 1 1 1
+0 0 6 1 4 0 1 1       80 0 5 1 6 0 1 1      5 1 3 1 12 1 1 0      40 0 4 1 25 1 1 0     7 1 6 1 0 0 1 0
+170 0 260 0 190 0 -1 1 0 0 220 0 180 0 -1 1 210 0 240 0 0 0 -1 1  4 1 230 0 200 0 -1 1  190 0 300 0.1 9 0 -1 1
 55 0 4 0 60 0 0 1     70 0 9 0 40 0 0 1     2 1 110 0 3 1 0 1     0 0 25 0 0 0 0 1      40 0 25 0.2 30 0 0 1
 """
 _FEATURES = 7

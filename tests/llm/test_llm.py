@@ -254,6 +254,23 @@ def test_article_text_of_a_page():
     assert [web_text.main_text(p) for p in (None, "", "<p", "<!-- x", "<script>x")] == [""] * 5
 
 
+@pytest.mark.parametrize("around", ['div class="content-sidebar-wrap"', 'div class="page has-sidebar"', "form"])
+def test_an_article_counts_wherever_it_stands(around):
+    # Made up: a page whose layout is named after what stands beside the article.
+    page = f"""<{around}><p>Menu</p><article><h1>Title</h1><p>Some text.</p><div class="comments"><article>Nice!</article></div>
+    </article></{around.split()[0]}><div hidden><article><p>Not shown.</p></article></div>"""
+    assert web_text.main_text(page) == "Title\nSome text."
+
+
+def test_words_and_links_decide_against_the_place():
+    prose = "<p>" + "word " * 250 + "</p>"
+    links = "".join(f"<li><a href=/{i}>More on {i}</a></li>" for i in range(5))
+    linked = "<h1><a href=/>A title</a></h1><p>By us.</p>"
+    assert web_text.main_text(f"<nav>{links}</nav><article>{linked}<p>See:</p><ul>{links}</ul></article>") == "A title\nBy us.\nSee:"
+    assert web_text.main_text(f'<div class="widget">{prose * 3}</div>').count("word") == 750
+    assert web_text.main_text(f"<article>{prose}<p><a href=/>A source</a></p>{prose}<ul>{links}</ul></article>").count("\n") == 2
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")

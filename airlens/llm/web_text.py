@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|head|textarea|select|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^\"'<>]|\"[^\"]{0,4096}\"|'[^']{0,4096}')*+|[^<>]*)>"
-    r"|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+#: A comment, a tag up to its name, or a declaration.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/<>]*+)|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"(?:[^\"'<>]|\"[^\"]{0,4096}\"|'[^']{0,4096}')*+(?=>)|[^<>]*+(?=>)")
+#: The ends of elements whose content is no text of the page.
+_ENDS = {
+    tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
+    for tag in "script style noscript template iframe svg title textarea select object".split()
+}
 #: Elements whose start or end separates blocks.
 _BLOCKS = frozenset(
     "address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure footer"
@@ -79,6 +80,32 @@ def _place(tag: str, attributes: str, around: int) -> int:
     return around
 
 
+def _markup(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it is an end tag, name and attributes of each piece of markup.
+
+    An element whose content is no text is one piece. Without its end tag only
+    a script or style reaches to the end of the page; of others the tag goes.
+    """
+    at = 0
+    unclosed = set()
+    while found := _MARKUP.search(page, at):
+        start, at = found.span()
+        closing, tag, attributes = bool(found[1]), (found[2] or "").lower(), ""
+        if tag:
+            rest = _ATTRIBUTES.match(page, at)
+            if not rest:
+                continue
+            attributes, at = rest[0], rest.end() + 1
+        if tag in _ENDS and not closing and tag not in unclosed and not (tag == "svg" and attributes.endswith("/")):
+            if end := _ENDS[tag].search(page, at):
+                at = end.end()
+            elif tag in ("script", "style"):
+                at = len(page)
+            else:
+                unclosed.add(tag)
+        yield start, at, closing, tag, attributes
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order; those without text are left out."""
     found: list[Block] = []
@@ -98,16 +125,15 @@ def blocks(page: str) -> list[Block]:
         linked.clear()
 
     at = 0
-    for markup in _MARKUP.finditer(page):
-        text = page[at : markup.start()]
-        at = markup.end()
+    for start, end, closing, tag, attributes in _markup(page):
+        text = page[at:start]
+        at = end
         if text:
             parts.append(text)
             if in_link:
                 linked.append(text)
-        tag = (markup[3] or "").lower()
         if tag == "a":
-            in_link = not markup[2]
+            in_link = not closing
             linked.append(" ")
         elif tag == "br":
             parts.append(" ")
@@ -116,10 +142,10 @@ def blocks(page: str) -> list[Block]:
             own = None
             around = enclosing[-1][1] if enclosing else 0
             if tag not in _ENCLOSING:
-                if not markup[2]:
-                    own = _place(tag, markup[4], around)
-            elif not markup[2]:
-                enclosing.append((tag, _place(tag, markup[4], around)))
+                if not closing:
+                    own = _place(tag, attributes, around)
+            elif not closing:
+                enclosing.append((tag, _place(tag, attributes, around)))
             elif any(tag == t for t, _ in enclosing):
                 while enclosing.pop()[0] != tag:
                     pass

@@ -271,6 +271,15 @@ def test_words_and_links_decide_against_the_place():
     assert web_text.main_text(f"<article>{prose}<p><a href=/>A source</a></p>{prose}<ul>{links}</ul></article>").count("\n") == 2
 
 
+def test_elements_without_end_tag_leave_the_rest_of_the_page():
+    article = "<article><p>Some text.</p></article>"
+    for before in ("<head><title>T</title><body>", "<head><meta charset=utf-8><div>", "<svg/>", "<svg class='a' />", "<select>", "<svg-icon>"):
+        assert web_text.main_text(f"<html>{before}{article}<p><svg></svg>") == "Some text."
+        assert web_text.main_text(before + article) == "Some text."
+    assert web_text.main_text(f"{article}<script>x = '{article}'") == "Some text."
+    assert web_text.main_text("<svg>" * 200_000 + article) == "Some text."
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 #: A comment, a tag up to its name, or a declaration.
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/<>]*+)|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
-_ATTRIBUTES = re.compile(r"(?:[^\"'<>]|\"[^\"]{0,4096}\"|'[^']{0,4096}')*+(?=>)|[^<>]*+(?=>)")
+#: The rest of a tag, where a quoted value may hold any character, and where quotes mean nothing.
+_ATTRIBUTES = re.compile(r"(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+")
+_UNQUOTED = re.compile(r"[^<>]*+")
 #: The ends of elements whose content is no text of the page.
 _ENDS = {
     tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
@@ -49,8 +51,8 @@ _ASIDE_WORDS = frozenset(
 )
 #: Words in class and id that name the article itself.
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S++)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -68,9 +70,10 @@ def _place(tag: str, attributes: str, around: int) -> int:
     -1 gives way to an article further inside. -2 does not: it stands for parts
     that lie within an article, or that cannot enclose one.
     """
-    if around == -2 or attributes and _HIDDEN.search(attributes):
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if around == -2 or "hidden" in values or _NOT_SHOWN.search(values.get("style", "")):
         return -2
-    words = {w.lower() for names in _NAMES.findall(attributes) for w in _WORD_PARTS.findall("".join(names))}
+    words = {w.lower() for name in ("class", "id", "role") for w in _WORD_PARTS.findall(values.get(name, ""))}
     if tag == "main":
         return 1
     if tag in _ASIDE or (tag == "header" and around == 0) or words & _ASIDE_WORDS:
@@ -85,16 +88,21 @@ def _markup(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
 
     An element whose content is no text is one piece. Without its end tag only
     a script or style reaches to the end of the page; of others the tag goes.
+    Where the quotes of a tag don't work out, it and the tags up to there are
+    read without regard to quotes, so no part of a page is read again and again.
     """
-    at = 0
+    at = tangled = 0
     unclosed = set()
     while found := _MARKUP.search(page, at):
         start, at = found.span()
         closing, tag, attributes = bool(found[1]), (found[2] or "").lower(), ""
         if tag:
-            rest = _ATTRIBUTES.match(page, at)
-            if not rest:
-                continue
+            rest = (_ATTRIBUTES if start >= tangled else _UNQUOTED).match(page, at)
+            if not page.startswith(">", rest.end()):
+                tangled = max(tangled, rest.end())
+                rest = _UNQUOTED.match(page, at)
+                if not page.startswith(">", rest.end()):
+                    continue
             attributes, at = rest[0], rest.end() + 1
         if tag in _ENDS and not closing and tag not in unclosed and not (tag == "svg" and attributes.endswith("/")):
             if end := _ENDS[tag].search(page, at):

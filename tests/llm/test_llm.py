@@ -280,6 +280,15 @@ def test_elements_without_end_tag_leave_the_rest_of_the_page():
     assert web_text.main_text("<svg>" * 200_000 + article) == "Some text."
 
 
+def test_attribute_values_of_any_length_are_no_text():
+    # Made up: markup within attributes, and quotes that are never closed.
+    value = '<div class=sidebar hidden>Not text.</div> > ' * 500
+    assert web_text.main_text(f"""<article data-page="{value}"><p title='{value}'>Some text.</p></article>""") == "Some text."
+    assert web_text.main_text('<article><p title="x>Some text.</p><p>It is 5 long.</p></article>') == "Some text.\nIt is 5 long."
+    for tangle in ('<a ="" ="', "<a b='", '<a "', "<a =", "<a"):
+        assert web_text.main_text("<article><p>Some text.</p></article>" + tangle * 100_000).startswith("Some text.")
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")

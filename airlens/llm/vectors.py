@@ -2,7 +2,7 @@
 
 Near duplicates: quantised Gaussian projections of the normalised vectors make
 the keys of several hash tables (Euclidean, 2-stable hashing); vectors that
-share a bucket are checked by exact cosine.
+share a bucket are checked by exact cosine, large buckets in pairs of tiles.
 
 Nearest neighbours: queries and candidates are cut into tiles. The product of
 two tiles is taken on 8-bit codes with a bound of its quantisation error; only
@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.llm.components import components
-from airlens.llm.tables import key_groups, stored
+from airlens.llm.tables import broadcast_if_small, key_groups, stored
 
 #: A pair at a cosine of 0.98 shares a table's bucket with probability 0.35, so 24 tables miss 3 in 100,000.
 TABLES, PROJECTIONS, WIDTH = 24, 6, 1.0
 COSINE = 0.98
 _ROWS_AT_ONCE = 2048
+#: Vectors of a bucket that are compared by one task, or with as many others, on average at most.
+BUCKET_TILE = 8192
 QUERY_TILE, CANDIDATE_TILE = 4096, 32768
 
 
@@ -76,10 +78,26 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*part.columns, keys], [*part.schema.names, "keys"])
 
 
-def _join_linked(root: np.ndarray, members: np.ndarray, near: np.ndarray) -> np.ndarray:
-    """``root``, the first member of each vector's component, once row i of ``near`` has linked ``members[i]``."""
+def tile_pairs(buckets: DataFrame) -> DataFrame:
+    """``buckets(bucket, first_id, ...)`` with large buckets cut into tiles, and a new bucket for each pair of tiles.
+
+    Column side is 0 where all vectors of the new bucket are to be compared,
+    else 1 or -1, and only vectors of different sides are.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
+    large = stored(sizes.where(F.col("size") > BUCKET_TILE), "large_buckets")
+    tiles = F.coalesce(F.ceil(F.col("size") / BUCKET_TILE), F.lit(1).cast("bigint"))
+    dealt = buckets.join(broadcast_if_small(large), "bucket", "left").withColumn("tile", F.pmod(F.xxhash64("first_id"), tiles))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)))
+    pair = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
+    side = F.signum(F.col("other") - F.col("tile")).cast("int")
+    return paired.withColumns({"bucket": pair, "side": side}).drop("size", "tile", "other")
+
+
+def _join_linked(root: np.ndarray, members: np.ndarray, others: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """``root``, the first member of each vector's component, once ``near`` has linked ``members`` with ``others``."""
     for i in np.flatnonzero(near.any(1)):
-        roots = root[near[i]]
+        roots = root[others[near[i]]]
         first, last = min(roots.min(), root[members[i]]), max(roots.max(), root[members[i]])
         if first != last:
             joined = np.arange(len(root))
@@ -92,18 +110,24 @@ def _close_vectors(cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_groups(batches, "bucket"):
             table = group["place"][0].as_py()
-            ids, copies = group["first_id"].to_numpy(), group["copies"].to_numpy()
+            ids, copies, side = (group[name].to_numpy() for name in ("first_id", "copies", "side"))
             unit = _unit(group["embedding"])
             keys = bucket_keys(unit)[:, :table]
             links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-            for at in range(0, len(ids), _ROWS_AT_ONCE):
-                rows = slice(at, at + _ROWS_AT_ONCE)
-                near = unit[rows] @ unit.T >= cosine
-                np.fill_diagonal(near[:, at:], False)
+            left, right = np.flatnonzero(side >= 0), np.flatnonzero(side <= 0)
+            across = bool(side.any())
+            others = unit[right] if across else unit
+            for at in range(0, len(left), _ROWS_AT_ONCE):
+                rows = left[at : at + _ROWS_AT_ONCE]
+                near = unit[rows] @ others.T >= cosine
+                if not across:
+                    np.fill_diagonal(near[:, at:], False)
                 for i in range(table):  # a pair counts in the first table that it meets in
-                    near &= keys[rows, i][:, None] != keys[:, i]
-                links[rows] = near @ copies
-                root = _join_linked(root, np.arange(len(ids))[rows], near)
+                    near &= keys[rows, i][:, None] != keys[right, i]
+                links[rows] += near @ copies[right]
+                if across:
+                    links[right] += copies[rows] @ near
+                root = _join_linked(root, rows, right, near)
             found = links > 0
             if found.any():
                 columns = [ids[found], links[found], ids[root[found]]]
@@ -123,17 +147,15 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("label"), F.col("embedding").cast("array<double>"))
     linkable = usable("embedding") & F.col("label").isNotNull()
-    distinct = stored(
-        rows.where(linkable).groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")),
-        "distinct_vectors",
-    )
-    fields = "label string, embedding array<double>, first_id bigint, copies bigint"
-    keyed = distinct.withColumn("label", F.col("label").cast("string")).mapInArrow(_keyed, f"{fields}, keys array<bigint>")
-    buckets = keyed.select("label", "embedding", "first_id", "copies", F.posexplode("keys").alias("place", "key")).select(
-        F.xxhash64("label", F.size("embedding"), "place", "key").alias("bucket"), "place", "first_id", "copies", "embedding"
+    classes = rows.where(linkable).groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    fields = ", ".join(f"{name} {kind}" for name, kind in classes.dtypes)
+    distinct = stored(classes.mapInArrow(_keyed, f"{fields}, keys array<bigint>"), "distinct_vectors")
+    buckets = distinct.select("label", "embedding", "first_id", "copies", F.posexplode("keys").alias("place", "key")).select(
+        F.xxhash64(F.col("label").cast("string"), F.size("embedding"), "place", "key").alias("bucket"),
+        "place", "first_id", "copies", "embedding",
     )
     close = stored(
-        buckets.repartition("bucket").sortWithinPartitions("bucket")
+        tile_pairs(buckets).repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(_close_vectors(cosine), "a bigint, n_links bigint, b bigint"),
         "vector_links",
     )

@@ -222,6 +222,16 @@ def test_chains_of_embeddings_are_one_component(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (1 + (i % 3 == 2), i - i % 3) for i in range(120)}
 
 
+def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BUCKET_TILE", 60)
+    one = spark.range(600).select(F.lit(1).cast("bigint").alias("bucket"), F.col("id").alias("first_id"))
+    sizes = [r["count"] for r in vectors.tile_pairs(one).groupBy("bucket").count().collect()]
+    assert len(sizes) == 55 and max(sizes) < 200
+    cloud = 1 + np.random.default_rng(10).standard_normal((600, 16)) * 0.01
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(cloud)], "vec_id bigint, embedding array<double>, label int")
+    assert {(r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()} == {(599, 0)}
+
+
 def test_nearest_equal_brute_force(spark):
     table, rows = embeddings(spark)
     good = {i: np.array(v) for i, v, _ in rows if i not in range(900, 904)}

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import bpe, language, lines, packing, pii, simhash, vectors, web_text
+from airlens.llm import bpe, language, lines, packing, pii, secret_scan, simhash, vectors, web_text
 from airlens.llm.tables import read
 
 
@@ -84,3 +84,20 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return web_text.extract(read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by basic kind, a digest of their spans, and the spans of all rules."""
+    found = secret_scan.find_secrets(read(spark, tables_dir, "documents"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id", *map(number, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )

@@ -227,10 +227,13 @@ class Encoder:
     def _byte_level(self, word: str) -> str:
         return word.encode("utf-8").decode("latin-1").translate(self._symbols)
 
-    def stream(self, text: str) -> Iterator[bytes]:
-        """The text's ids, as pieces of little-endian unsigned 32-bit integers."""
-        for part in self._marks.split(text) if self._marks else [text]:
-            if part in self._special:
+    def stream(self, text: str, special: bool = True) -> Iterator[bytes]:
+        """The text's ids, as pieces of little-endian unsigned 32-bit integers.
+
+        Without ``special``, the vocabulary's special strings are plain text.
+        """
+        for part in self._marks.split(text) if special and self._marks else [text]:
+            if special and part in self._special:
                 yield self._special[part]
                 continue
             at = 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.packing import byte_level_encoding
+from airlens.llm.packing import byte_level_encoding, byte_level_ids
 
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -60,14 +60,14 @@ def format_turns(turns: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary)
         start, end = reserved_ids(vocabulary)
+        line_end = byte_level_ids("\n", vocabulary)
         for batch in batches:
             rows = []
             for role, text in zip(batch["role"].to_pylist(), batch["text"].to_pylist()):
                 head, body = _escape_role(role) + "\n", escape(text)
-                before, tokens = [start, *encoding.encode_ordinary(head)], encoding.encode_ordinary(body)
-                ids = np.array([*before, *tokens, end, *encoding.encode_ordinary("\n")], "<u4")
+                before, tokens = [start, *byte_level_ids(head, vocabulary)], byte_level_ids(body, vocabulary)
+                ids = np.array([*before, *tokens, end, *line_end], "<u4")
                 loss = len(before), len(before) + len(tokens) if role == TRAINED_ROLE else len(before)
                 rows.append((f"{START}{head}{body}{END}\n", ids.tobytes(), len(ids), *loss))
             kinds = [pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,12 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.bpe import BYTE_LEVEL_PATTERN, byte_symbols
+from airlens.llm.bpe import BYTE_LEVEL_PATTERN, byte_symbols, encoder
 from airlens.llm.tables import broadcast_if_small, stored
 
 SEQUENCE = 1024
 SEQUENCES_PER_WINDOW = 64
 _OUT_ROWS = 20_000
+#: White space on which the faster library's split expression runs out of stack.
+_LONG_SPACE = re.compile(r"\s{100000}")
 
 
 @lru_cache
@@ -48,6 +51,15 @@ def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
     )
 
 
+def byte_level_ids(text: str, vocabulary: str, special: bool = False) -> np.ndarray:
+    """Token ids of a text; with ``special``, the vocabulary's special strings in it get their own ids."""
+    if _LONG_SPACE.search(text):
+        return np.frombuffer(b"".join(encoder(vocabulary).stream(text, special)), "<u4")
+    encoding = byte_level_encoding(vocabulary)
+    allowed = encoding.special_tokens_set if special else set()
+    return encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+
+
 def fair_shares(weights: list[int], tokens: int) -> list[int]:
     """``tokens`` dealt to queues by weight, each time to the queue whose deficit is most overdue.
 
@@ -128,13 +140,11 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary)
-        special = encoding.special_tokens_set
         task, held = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             starts, counts, ids = [], [], []
             for queue, text in zip(batch["queue"].to_pylist(), batch["text"]):
-                found = encoding.encode_to_numpy(text.as_py(), allowed_special=special, disallowed_special=())
+                found = byte_level_ids(text.as_py(), vocabulary, special=True)
                 starts.append(held[queue])
                 counts.append(len(found) + 1)
                 ids.append(np.append(found, end_id).astype("<u4").tobytes())

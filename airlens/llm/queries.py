@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import bpe, language, lines, packing, pii, secret_scan, simhash, vectors, web_text
-from airlens.llm.tables import read
+from airlens.llm import alignment, bpe, language, lines, packing, pii, secret_scan, simhash, vector_codes, vectors, web_text
+from airlens.llm.tables import read, stored
 
 
 def _vocabulary(name: str, folder: str | None) -> str:
@@ -101,3 +101,24 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(number, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in all of them."""
+    pieces = _vocabulary("piece_bpe_32k.model", tokenizers)
+    found = alignment.align(read(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json", tokenizers), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    groups = F.when(F.col("groups") == "", 0).otherwise(F.octet_length("pairs") / 8).cast("bigint")
+    kept = stored(
+        found.select("doc_id", "n_a", "n_b", groups.alias("n_groups"), digest.alias("groups_sha256"), "pairs"), "aligned"
+    )
+    scored = alignment.score_links(kept, pieces)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, with its error and that of all embeddings with its label."""
+    coded, codebooks = vector_codes.encode_vectors(read(spark, tables_dir, "embeddings"))
+    found = vector_codes.add_label_errors(stored(coded, "codes"))
+    digest = F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    return found.select("vec_id", "code", "error", "label_error", digest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions import decimal_mean, pearson, round_half_even, weather_pattern
@@ -113,3 +113,37 @@ def unmatched_city_days(trends: DataFrame, raw_weather: DataFrame) -> DataFrame:
         "reading_date",
         F.when(F.col("_air").isNull(), "weather_only").otherwise("air_only").alias("side"),
     )
+
+
+def readings_with_weather(raw_air: DataFrame, raw_weather: DataFrame, max_age_hours: int = 2) -> DataFrame:
+    """Every air reading with the latest weather observed in its city up to that moment, at most so many hours old.
+
+    Cities match by exact text. Of observations at the same time the one with
+    the largest id counts. Readings without a city, a time or such an
+    observation keep their row, with NULL weather.
+
+    Time is cut into buckets at least as long as the largest age, so an
+    observation can serve readings of its own bucket and the next one only, to
+    which it is carried. The join is on city and bucket: a city's readings
+    spread over as many tasks as it has buckets, none of them is sorted, and
+    what is joined to them holds a few observations for each bucket.
+    """
+    length = 3600 * max(1, max_age_hours)
+
+    def bucket(time: str) -> Column:
+        return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time)) / length)
+
+    observed = raw_weather.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull())
+    figures = F.struct(F.col("id").alias("weather_id"), "temperature", "humidity", "wind_speed")
+    newest = observed.groupBy("city", F.col("recorded_at").alias("observed_at")).agg(F.max_by(figures, "id").alias("figures"))
+    carried = newest.withColumn("_bucket", F.explode(F.array(bucket("observed_at"), bucket("observed_at") + 1)))
+    nearby = carried.groupBy("city", "_bucket").agg(F.collect_list(F.struct("observed_at", "figures")).alias("_nearby"))
+
+    read_at = F.col("recorded_at")
+    oldest = read_at - F.make_dt_interval(hours=F.lit(max_age_hours))
+    fitting = F.filter("_nearby", lambda o: (o["observed_at"] <= read_at) & (o["observed_at"] >= oldest))
+    joined = raw_air.withColumn("_bucket", bucket("recorded_at")).join(nearby, ["city", "_bucket"], "left")
+    return joined.withColumn("_latest", F.array_max(fitting)).select(
+        "id", "city", "recorded_at", "value", "_latest.figures.weather_id", "_latest.observed_at",
+        "_latest.figures.temperature", "_latest.figures.humidity", "_latest.figures.wind_speed",
+    )

@@ -60,6 +60,11 @@ def forecast_next_day(spark: SparkSession, tables_dir: str, since: str = DEFAULT
     return FC.forecast_next_day(_clean(spark, tables_dir, since))
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
+    """How well the next-day forecast would have done per city on every past day."""
+    return FC.forecast_accuracy(_clean(spark, tables_dir, since))
+
+
 def daily_listing(
     spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE, include_flagged: bool = False
 ) -> DataFrame:

@@ -132,3 +132,8 @@ def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_flag_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days above the threshold that are not flagged (empty by construction)."""
     return Q.check_flag_consistency(_trends(spark, tables_dir))
+
+
+def readings_with_weather(spark: SparkSession, tables_dir: str, max_age_hours: int = 2) -> DataFrame:
+    """Every air reading with the latest weather of its city, at most ``max_age_hours`` older."""
+    return W.readings_with_weather(_raw_air(spark, tables_dir), _raw_weather(spark, tables_dir), max_age_hours)

@@ -14,11 +14,11 @@ JOBS = {
         "daily_weather", "pollution_weather_correlation", "flagged_cities", "band_day_counts",
         "daily_band_city_counts", "daily_pm25_distinct", "pattern_counts", "city_pattern_counts",
         "weather_overview", "weather_correlations", "city_weather_correlations", "unmatched_city_days", "check_not_null", "check_non_negative",
-        "check_flag_consistency",
+        "check_flag_consistency", "readings_with_weather",
     ]},
     **{n: getattr(dashboard, n) for n in [
         "recent_trends", "current_status", "last_updated", "city_leaderboard", "list_cities", "trend_series",
-        "forecast_next_day", "daily_listing", "quality_summary",
+        "forecast_next_day", "forecast_accuracy", "daily_listing", "quality_summary",
     ]},
     **{n: getattr(monitoring, n) for n in ["stale_sensor_report", "late_readings", "station_history", "poll_gaps"]},
 }

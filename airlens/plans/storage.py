@@ -11,12 +11,14 @@ from airlens.operators import quality as Q
 from airlens.operators import ranking as R
 from airlens.operators import weather as W
 from airlens.plans.dashboard import panel_frames
+from airlens.schemas import RAW_AIR_QUALITY, RAW_WEATHER
 from airlens.sources import snapshot as SN
-from airlens.sources.store import RunStore, new_run_id
+from airlens.sources.store import TARGET_BYTES, RunStore, new_run_id
 from airlens.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table
 
 AIR_COPY_COLUMNS = ["city", "location_id", "value", "recorded_at"]
 WEATHER_COPY_COLUMNS = ["city", "temperature", "humidity", "wind_speed", "weather_description", "recorded_at"]
+RAW_TABLES = {"raw_air_quality": RAW_AIR_QUALITY, "raw_weather": RAW_WEATHER}
 
 
 def _count(store: RunStore, table: str, run_id: str) -> int:
@@ -67,8 +69,6 @@ def append_air_readings(df: DataFrame, target: str, inserted_at: str | None = No
 
     Every row is appended, repeats included; the run is one commit.
     """
-    from airlens.schemas import RAW_AIR_QUALITY
-
     store, run_id = RunStore(df.sparkSession, target), new_run_id()
     n, top = append_with_new_ids(
         df.select(*AIR_COPY_COLUMNS), store, "raw_air_quality", run_id, RAW_AIR_QUALITY, inserted_at
@@ -79,8 +79,6 @@ def append_air_readings(df: DataFrame, target: str, inserted_at: str | None = No
 
 def append_weather_readings(df: DataFrame, target: str, inserted_at: str | None = None) -> int:
     """Append the six weather columns to the raw weather table under ``target``, as one commit."""
-    from airlens.schemas import RAW_WEATHER
-
     store, run_id = RunStore(df.sparkSession, target), new_run_id()
     n, top = append_with_new_ids(
         df.select(*WEATHER_COPY_COLUMNS), store, "raw_weather", run_id, RAW_WEATHER, inserted_at
@@ -96,8 +94,6 @@ def copy_raw_tables(spark: SparkSession, source_dir: str, target: str) -> DataFr
     so running it twice appends the rows twice. Returns the rows copied per
     table, read from the commit marker of this run.
     """
-    from airlens.schemas import RAW_AIR_QUALITY, RAW_WEATHER
-
     store, run_id = RunStore(spark, target), new_run_id()
     air_n, air_top = append_with_new_ids(
         read_table(spark, source_dir, "raw_air_quality").select(*AIR_COPY_COLUMNS),
@@ -115,6 +111,21 @@ def copy_raw_tables(spark: SparkSession, source_dir: str, target: str) -> DataFr
     )
 
 
+def compact_raw_tables(spark: SparkSession, target: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small loads of both raw tables under ``target`` into few files; what the store then holds by load date.
+
+    Columns: table_name, load_date (the date of inserted_at), rows, first_id,
+    last_id. No row is lost, doubled or changed; a compaction that stops midway
+    changes nothing, and readers see the old files or the new ones.
+    """
+    store = RunStore(spark, target)
+    store.compact(RAW_TABLES, target_bytes)
+    held = [store.read_all(name, schema).select(F.lit(name).alias("table_name"), "id", "inserted_at") for name, schema in RAW_TABLES.items()]
+    return held[0].unionAll(held[1]).groupBy("table_name", F.to_date("inserted_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    )
+
+
 def copy_raw_tables_to_new_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy both raw tables into a fresh store in the shared folder."""
     return copy_raw_tables(spark, tables_dir, new_run_dir(spark, "copy_raw_tables"))
@@ -131,19 +142,23 @@ MART_ORDER = [
 
 
 def build_marts(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:
-    """Build the six derived relations in dependency order and commit them together.
+    """Build the six derived relations from a folder of raw tables and commit them together."""
+    raw_air, raw_weather = (read_table(spark, raw_dir, t) for t in ("raw_air_quality", "raw_weather"))
+    return store_marts(RunStore(spark, target), raw_air, raw_weather)
+
+
+def store_marts(store: RunStore, raw_air: DataFrame, raw_weather: DataFrame) -> DataFrame:
+    """Build the six derived relations in dependency order and commit them together; their row counts.
 
     Each relation is built from the stored tables it reads, so no plan carries
     the lineage of the ones before it; readers see the new set of tables only
     when the run's marker is written.
     """
-    store, run_id = RunStore(spark, target), new_run_id()
+    run_id = new_run_id()
 
     def stored(name: str) -> DataFrame:
-        return spark.read.parquet(store.run_path(name, run_id))
+        return store.read_runs(name, [run_id])
 
-    raw_air = read_table(spark, raw_dir, "raw_air_quality")
-    raw_weather = read_table(spark, raw_dir, "raw_weather")
     steps = {
         "staged_air_quality": lambda: D.stage_readings(raw_air),
         "daily_city_pm25": lambda: D.daily_pm25(stored("staged_air_quality")),
@@ -215,9 +230,14 @@ def refresh_dashboard_in_new_store(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_quality_tests(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:
+    """Run all five data tests on a folder of raw tables, store the outcome table, and return it."""
+    return store_quality_tests(RunStore(spark, target), read_table(spark, raw_dir, "raw_air_quality"))
+
+
+def store_quality_tests(store: RunStore, raw_air: DataFrame) -> DataFrame:
     """Run all five data tests, store the outcome table, and return it."""
-    store, run_id = RunStore(spark, target), new_run_id()
-    staged = D.stage_readings(read_table(spark, raw_dir, "raw_air_quality"))
+    run_id = new_run_id()
+    staged = D.stage_readings(raw_air)
     report = Q.quality_report(staged, D.flag_sensor_errors(D.daily_pm25(staged)))
     store.write(report, "quality_tests", run_id)
     store.commit(run_id, {"quality_tests": _count(store, "quality_tests", run_id)})

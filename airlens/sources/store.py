@@ -1,29 +1,40 @@
 """A folder of tables written in runs, made visible by a commit marker.
 
 Each run writes its tables under ``<root>/<table>/run=<run_id>/`` and then one
-small marker ``<root>/_commits/run=<run_id>``. Readers only see runs with a
+small marker, ``<root>/_commits/<run_id>.json``. Readers only see runs with a
 marker, so the tables of one run appear together or not at all. Appended
 tables read every committed run; replaced tables read the latest one.
 A run that is written again under the same id overwrites its own folders,
 which makes replays idempotent.
+
+Many small runs of an appended table can be merged into few files. A manifest,
+``<root>/_manifests/<number>.json``, then lists the runs that are live and the
+markers it accounts for. Readers take the newest manifest and the markers that
+came after it, so they see the small runs or the merged one, never both, and
+they read each marker's file only until a manifest covers it. A manifest
+appears whole, by a rename; until then nothing has changed. Replaced folders
+stay for readers that still use them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
+COMMITS, MANIFESTS = "_commits", "_manifests"
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("max_id", T.LongType()),
 ])
+#: Runs below this size are merged, into files of about this size.
+TARGET_BYTES = 256 << 20
 
 
 def new_run_id() -> str:
@@ -41,6 +52,36 @@ class RunStore:
     def run_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self):
+        return self._path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        """Names of the finished files in one of the store's own folders, sorted."""
+        files, path = self._files(), self._path(f"{self.root}/{folder}")
+        found = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return sorted(n.removesuffix(".json") for n in found if n.endswith(".json"))
+
+    def _load(self, folder: str, name: str) -> dict:
+        stream = self._files().open(self._path(f"{self.root}/{folder}/{name}.json"))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _publish(self, folder: str, name: str, content: dict) -> None:
+        """Write a small file that appears whole, under its name, or not at all."""
+        files, target = self._files(), self._path(f"{self.root}/{folder}/{name}.json")
+        unfinished = self._path(f"{self.root}/{folder}/_{name}-{uuid.uuid4().hex}")
+        stream = files.create(unfinished, False)
+        stream.write(bytearray(json.dumps(content).encode()))
+        stream.close()
+        # The rename keeps a file that is there: a marker published before says the same.
+        if files.exists(target) or not files.rename(unfinished, target):
+            files.delete(unfinished, False)
+
     def write(self, df: DataFrame, table: str, run_id: str, partition_by: list[str] | None = None) -> str:
         """Write one table of a run (overwriting that run's folder only)."""
         path = self.run_path(table, run_id)
@@ -57,35 +98,42 @@ class RunStore:
         run can number its rows without scanning the table.
         """
         max_ids = max_ids or {}
-        rows = [(run_id, name, int(n), max_ids.get(name)) for name, n in row_counts.items()]
-        marker = self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
-        marker.write.mode("overwrite").json(f"{self.root}/{COMMITS}/run={run_id}")
+        self._publish(COMMITS, run_id, {name: [int(n), max_ids.get(name)] for name, n in row_counts.items()})
 
     def is_committed(self, run_id: str) -> bool:
         """Whether the run's marker exists."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{COMMITS}/run={run_id}/_SUCCESS")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return self._files().exists(self._path(f"{self.root}/{COMMITS}/{run_id}.json"))
+
+    def _state(self) -> tuple[dict[str, dict[str, list]], list[str]]:
+        """Live runs of each table, as {table: {run: [rows, largest id]}}, and all markers: metadata, not data."""
+        versions = self._names(MANIFESTS)
+        manifest = self._load(MANIFESTS, versions[-1]) if versions else {"live": {}, "markers": []}
+        live, markers = manifest["live"], self._names(COMMITS)
+        known = set(manifest["markers"])
+        for run_id in markers:
+            if run_id not in known:
+                for table, entry in self._load(COMMITS, run_id).items():
+                    live.setdefault(table, {})[run_id] = entry
+        return live, markers
 
     def commits(self) -> DataFrame:
-        """Committed runs: run_id, table_name, rows."""
-        return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/{COMMITS}/run=*")
+        """Live runs: run_id, table_name, rows, max_id."""
+        rows = [(run, table, *entry) for table, runs in self._state()[0].items() for run, entry in runs.items()]
+        return self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
 
-    def _committed_runs(self, table: str) -> list[str]:
-        try:
-            marks = self.commits().where(F.col("table_name") == table).select("run_id").distinct()
-            # One short id per committed run: metadata, not data.
-            return sorted(r.run_id for r in marks.collect())
-        except Exception as err:  # no marker folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+    def runs(self, table: str) -> list[str]:
+        """Live runs of a table in order of their ids."""
+        return sorted(self._state()[0].get(table, {}))
+
+    def read_runs(self, table: str, runs: Iterable[str], schema: T.StructType | None = None) -> DataFrame:
+        """Some runs of a table as one DataFrame, which stays the same whatever is committed later."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*(self.run_path(table, r) for r in runs))
 
     def read_all(self, table: str, schema: T.StructType, exclude_run: str | None = None) -> DataFrame:
         """Every committed run of an appended table, optionally but one."""
-        runs = [r for r in self._committed_runs(table) if r != exclude_run]
-        if not runs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self.run_path(table, r) for r in runs])
+        runs = [r for r in self.runs(table) if r != exclude_run]
+        return self.read_runs(table, runs, schema) if runs else self.spark.createDataFrame([], schema)
 
     def max_id(self, table: str, exclude_run: str | None = None) -> int:
         """Largest ``id`` committed so far (0 if none), from the commit markers.
@@ -93,26 +141,45 @@ class RunStore:
         A run that is being rewritten is left out, so a replay assigns the same
         ids again and never reads the folder it overwrites.
         """
-        try:
-            marks = self.commits().where((F.col("table_name") == table) & (F.col("run_id") != F.lit(exclude_run or "")))
-            top = marks.agg(F.max("max_id")).first()[0]
-        except Exception as err:  # no marker folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0
-            raise
-        return int(top or 0)
+        runs = self._state()[0].get(table, {})
+        return max((top or 0 for run, (_, top) in runs.items() if run != exclude_run), default=0)
 
     def written_stats(self, table: str, run_id: str) -> tuple[int, int | None]:
         """Rows and largest ``id`` in one run's folder of a table, in one pass."""
-        row = self.spark.read.parquet(self.run_path(table, run_id)).agg(F.count(F.lit(1)), F.max("id")).first()
+        row = self.spark.read.parquet(self.run_path(table, run_id)).selectExpr("count(*)", "max(id)").first()
         return int(row[0]), row[1]
 
     def read_latest(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed run of a replaced table."""
-        runs = self._committed_runs(table)
+        runs = self.runs(table)
         if not runs:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.run_path(table, runs[-1]))
+        return self.read_runs(table, runs[-1:], schema)
+
+    def compact(self, tables: dict[str, T.StructType], target_bytes: int = TARGET_BYTES) -> dict[str, int]:
+        """Merge the small runs of appended tables into files of about ``target_bytes``; how many runs each table had merged.
+
+        Runs of that size or more stay as they are, so a run is rewritten a few
+        times at most. Only the new manifest makes the merged files count: a
+        compaction that stops before it, or that another one overtakes, changes
+        no row. Runs that are committed meanwhile are not touched.
+        """
+        live, markers = self._state()
+        versions = self._names(MANIFESTS)
+        merged_id, merged = new_run_id(), {}
+        for table, schema in tables.items():
+            runs = live.get(table, {})
+            sizes = {r: self._files().getContentSummary(self._path(self.run_path(table, r))).getLength() for r in runs}
+            small = sorted(r for r, size in sizes.items() if size < target_bytes)
+            if len(small) < 2:
+                continue
+            files = -(-sum(sizes[r] for r in small) // target_bytes)
+            self.write(self.read_runs(table, small, schema).coalesce(files), table, merged_id)
+            rows, top = self.written_stats(table, merged_id)
+            if rows != (expected := sum(runs[r][0] for r in small)):
+                raise RuntimeError(f"{table}: {rows} rows after merging {expected}")
+            live[table] = {r: entry for r, entry in runs.items() if r not in small} | {merged_id: [rows, top]}
+            merged[table] = len(small)
+        if merged:
+            self._publish(MANIFESTS, f"{int(versions[-1]) + 1 if versions else 1:012d}", {"live": live, "markers": markers})
+        return merged

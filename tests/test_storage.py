@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airlens.operators import daily as D
-from airlens.plans import storage
+from airlens.plans import dashboard, hourly, ingestion, marts, storage
 from airlens.schemas import RAW_AIR_QUALITY, RAW_WEATHER, SNAPSHOT_LINES
 from airlens.sources.store import RunStore
 from airlens.sources.tables import read_table
@@ -102,7 +106,6 @@ def test_distinct_reading_estimate_within_five_percent(spark, data_root):
 
 
 def test_stored_job_counts_equal_the_queries(spark, sf001, tmp_path):
-    from airlens.plans import dashboard, marts
     from airlens.operators.quality import NOT_NULL_COLUMNS
 
     built = {r.model: r.rows for r in storage.build_marts(spark, sf001, str(tmp_path / "m")).collect()}
@@ -129,3 +132,104 @@ def test_ranking_exclusion_agrees_with_day_level_anti_join(spark, data_root):
         by_days = {r.city for r in R.exclude_flagged_cities(daily).select("city").distinct().collect()}
         ranked = {r.city for r in R.city_ranking(daily).collect()}
         assert by_days == ranked
+
+
+def _loads(spark, data_root, target: str, rows: int = 40) -> RunStore:
+    """A store with a load for each of several runs of ids."""
+    store = RunStore(spark, target)
+    for table in storage.RAW_TABLES:
+        raw = read_table(spark, f"{data_root}/odd", table).orderBy("id").limit(4 * rows).withColumn("_n", F.ntile(4).over(Window.orderBy("id")))
+        for n in range(1, 5):
+            part = raw.where(F.col("_n") == n).drop("_n")
+            store.write(part, table, f"{table}-{n}")
+            store.commit(f"{table}-{n}", {table: part.count()}, {table: part.agg(F.max("id")).first()[0]})
+    return store
+
+
+def _held(store: RunStore) -> dict:
+    return {t: as_bag(store.read_all(t, schema).collect()) for t, schema in storage.RAW_TABLES.items()}
+
+
+def test_compaction_keeps_every_row_in_fewer_files(spark, data_root, tmp_path):
+    store = _loads(spark, data_root, str(tmp_path / "s"))
+    before, earlier = _held(store), store.read_all("raw_air_quality", RAW_AIR_QUALITY)
+    top = store.max_id("raw_air_quality")
+    report = storage.compact_raw_tables(spark, store.root)
+    assert sum(r.rows for r in report.collect()) == sum(map(len, before.values()))
+    assert _held(store) == before
+    assert len(store.read_all("raw_air_quality", RAW_AIR_QUALITY).inputFiles()) == 1
+    assert store.max_id("raw_air_quality") == top
+    # A reader that began before goes on with the old files.
+    assert as_bag(earlier.collect()) == before["raw_air_quality"]
+    # One run is left, so there is nothing to merge.
+    assert store.compact(storage.RAW_TABLES) == {}
+    # Loads that come later count beside the merged ones, and only once.
+    storage.append_air_readings(spark.createDataFrame([("A", 1, None, None)], "city string, location_id long, value decimal(18,6), recorded_at timestamp_ntz"), store.root)
+    assert store.read_all("raw_air_quality", RAW_AIR_QUALITY).count() == len(before["raw_air_quality"]) + 1
+    assert store.max_id("raw_air_quality") > top
+    assert store.compact(storage.RAW_TABLES) == {"raw_air_quality": 2}
+    assert store.read_all("raw_air_quality", RAW_AIR_QUALITY).count() == len(before["raw_air_quality"]) + 1
+
+
+def test_compaction_that_stops_midway_or_is_overtaken_changes_nothing(spark, data_root, tmp_path, monkeypatch):
+    store = _loads(spark, data_root, str(tmp_path / "s"), rows=10)
+    before = _held(store)
+    publish = RunStore._publish
+
+    def fail(*args):
+        raise OSError("stopped before the manifest")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(RunStore, "_publish", fail)
+        with pytest.raises(OSError):
+            store.compact(storage.RAW_TABLES)
+    assert _held(store) == before
+
+    def overtaken(self, *args):
+        monkeypatch.setattr(RunStore, "_publish", publish)
+        assert RunStore(spark, store.root).compact(storage.RAW_TABLES)
+        publish(self, *args)
+
+    monkeypatch.setattr(RunStore, "_publish", overtaken)
+    store.compact(storage.RAW_TABLES)
+    assert _held(store) == before
+
+
+def test_large_runs_are_left_alone(spark, data_root, tmp_path):
+    store = _loads(spark, data_root, str(tmp_path / "s"), rows=10)
+    assert store.compact(storage.RAW_TABLES, target_bytes=1) == {}
+
+
+def test_appended_weather_gets_ids_and_one_insertion_time(spark, data_root, tmp_path):
+    raw = read_table(spark, f"{data_root}/odd", "raw_weather")
+    assert storage.append_weather_readings(raw, str(tmp_path / "w"), "2026-03-01 10:00:00") == raw.count()
+    stored = RunStore(spark, str(tmp_path / "w")).read_all("raw_weather", RAW_WEATHER)
+    assert as_bag(stored.select(*storage.WEATHER_COPY_COLUMNS).collect()) == as_bag(raw.select(*storage.WEATHER_COPY_COLUMNS).collect())
+    assert stored.select("inserted_at").distinct().count() == 1
+    assert stored.select("id").distinct().count() == raw.count()
+
+
+def test_hourly_run_reports_on_the_stored_rows(spark, data_root, tmp_path):
+    tables, target = f"{data_root}/sf0.001", str(tmp_path / "hourly")
+    report = hourly.load_and_build_marts(spark, tables, target)
+    rows = {r.city: r for r in report.collect()}
+    store = RunStore(spark, target)
+    # The same tables as files of their own give the same figures through the jobs over a folder.
+    for table, schema in storage.RAW_TABLES.items():
+        store.read_all(table, schema).write.parquet(str(tmp_path / f"raw/{table}.parquet"))
+    raw = str(tmp_path / "raw")
+    assert sum(r.air_rows for r in rows.values()) == ingestion.ingest_air_polls(spark, tables).count()
+    assert sum(r.weather_rows for r in rows.values()) == ingestion.ingest_weather_polls(spark, tables).count()
+    ranks = {r.city: (r.overall_avg_pm25, r.pollution_rank) for r in marts.city_ranking(spark, raw).collect()}
+    status = {r.city: (r.reading_date, r.avg_pm25, r.aqi_category) for r in dashboard.current_status(spark, raw).collect()}
+    matched = Counter(r.city for r in marts.pollution_weather_correlation(spark, raw).collect())
+    for city, r in rows.items():
+        assert (r.overall_avg_pm25, r.pollution_rank) == ranks.get(city, (None, None))
+        assert (r.reading_date, r.avg_pm25, r.aqi_category) == status.get(city, (None, None, None))
+        assert r.matched_days == matched[city]
+    assert store.read_latest("quality_tests").count() == 5
+    assert {r.feed for r in store.read_all("rejects", ingestion.REJECTS_SCHEMA).collect()} == {"air", "weather"}
+    # A second hour adds its rows to the first, compacted or not.
+    store.compact(storage.RAW_TABLES)
+    again = {r.city: r.air_rows for r in hourly.load_and_build_marts(spark, tables, target).collect()}
+    assert again == {city: 2 * r.air_rows for city, r in rows.items()}

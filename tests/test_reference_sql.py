@@ -6,6 +6,7 @@ import pytest
 
 from airlens.plans import dashboard, marts, monitoring
 from airlens.plans.sql import available, reference_sql
+from airlens.streaming import alerts
 from tests.helpers import as_bag, duck
 
 JOBS = {
@@ -21,6 +22,7 @@ JOBS = {
         "forecast_next_day", "forecast_accuracy", "daily_listing", "quality_summary",
     ]},
     **{n: getattr(monitoring, n) for n in ["stale_sensor_report", "late_readings", "station_history", "poll_gaps"]},
+    "stream_pollution_alerts": alerts.stream_pollution_alerts_table,
 }
 
 

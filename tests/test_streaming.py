@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from airlens.operators import ingest as I
 from airlens.plans.ingestion import LOADED_AIR, LOADED_WEATHER, REJECTS_SCHEMA, append_air_polls
 from airlens.sources.store import RunStore
 from airlens.sources.tables import read_table
+from airlens.plans.sql import reference_sql
+from airlens.streaming import alerts as SA
 from airlens.streaming import daily as SD
 from airlens.streaming import ingest as SI
-from tests.helpers import as_bag
+from tests.helpers import as_bag, duck
 
 
 def land(df: DataFrame, landing: str, name: str, scratch: str) -> None:
@@ -130,3 +133,32 @@ def test_daily_table_survives_a_failure_before_its_commit(spark, data_root, tmp_
     assert as_bag(SD.read_daily(spark, target).collect()) == before
     SD.stream_refresh_daily(spark, landing, target, ckpt)
     assert as_bag(SD.read_daily(spark, target).collect()) == as_bag(D.city_pollution_trends(raw).collect())
+
+
+def test_alerts_are_corrected_when_readings_arrive_in_any_order(spark, data_root, tmp_path):
+    tables = f"{data_root}/odd"
+    raw = read_table(spark, tables, "raw_air_quality")
+    landing, scratch = str(tmp_path / "landing"), str(tmp_path / "scratch")
+    target, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    expected = as_bag(duck(tables).execute(reference_sql("stream_pollution_alerts")).fetchall())
+    assert expected
+    # The latest insertions land first, and one file again at the end.
+    for n in (2, 0, 1):
+        land(raw.where(F.pmod(F.col("id"), F.lit(3)) == n), landing, f"part{n}", scratch)
+        store = SA.stream_pollution_alerts(spark, landing, target, ckpt, max_files_per_trigger=1)
+    assert as_bag(SA.read_alerts(store).collect()) == expected
+    land(raw.where(F.pmod(F.col("id"), F.lit(3)) == 0), landing, "again", scratch)
+    SA.stream_pollution_alerts(spark, landing, target, ckpt)
+    assert as_bag(SA.read_alerts(store).collect()) == expected
+
+
+def test_late_news_withdraws_and_changes_alerts():
+    def rows(*values: int) -> list[tuple]:
+        return [(hour, hour, hour, value) for hour, value in enumerate(values)]
+
+    news = SA.news_of(np.array(rows(100, 130, 140, 120, 121)))
+    assert SA.alerts_of(news, 120) == {(1, 1, 1, 130): 100, (4, 4, 4, 121): 120}
+    # Inserted before hour 1 but recorded after hour 3: hours 1 to 3 are no news any more.
+    news = SA.news_of(np.concatenate([news, [(0, 9, 3, 200)]]))
+    assert SA.alerts_of(news, 120) == {(0, 9, 3, 200): 100}
+    assert SA.alerts_of(SA.news_of(np.zeros((0, 4), int)), 120) == {}

@@ -12,10 +12,13 @@ from airlens.functions.numeric import (
     round_half_away,
     round_half_even,
 )
-from airlens.functions.time import date_label, epoch_to_local, local_clock, utc_clock
+from airlens.functions.time import clock_at, clock_micros, clock_seconds, date_label, epoch_to_local, local_clock, utc_clock
 
 __all__ = [
     "aqi_category",
+    "clock_at",
+    "clock_micros",
+    "clock_seconds",
     "date_label",
     "decimal_mean",
     "epoch_to_local",

@@ -40,3 +40,18 @@ def epoch_to_local(seconds, tz: str) -> Column:
 def date_label(d) -> Column:
     """Date as two-digit day, English short month and year: ``05 Jan 2024``."""
     return F.date_format(_col(d), "dd MMM yyyy")
+
+
+def clock_seconds(ts) -> Column:
+    """Seconds between 1970-01-01 and a clock reading, to the microsecond, whatever the clocks of a zone skip or repeat."""
+    return (_col(ts) - _ntz_epoch()).cast("interval second").cast("decimal(18,6)")
+
+
+def clock_micros(ts) -> Column:
+    """``clock_seconds`` in whole microseconds."""
+    return (clock_seconds(ts) * 1_000_000).cast("bigint")
+
+
+def clock_at(micros) -> Column:
+    """The clock reading so many microseconds after 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", _col(micros), _ntz_epoch())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions import decimal_mean, pearson, round_half_even, weather_pattern
+from airlens.functions import clock_seconds, decimal_mean, pearson, round_half_even, weather_pattern
 from airlens.operators.daily import daily_weather
 
 JOINED_COLUMNS = [
@@ -131,7 +131,7 @@ def readings_with_weather(raw_air: DataFrame, raw_weather: DataFrame, max_age_ho
     length = 3600 * max(1, max_age_hours)
 
     def bucket(time: str) -> Column:
-        return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time)) / length)
+        return F.floor(clock_seconds(time) / length)
 
     observed = raw_weather.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull())
     figures = F.struct(F.col("id").alias("weather_id"), "temperature", "humidity", "wind_speed")

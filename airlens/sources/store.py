@@ -48,24 +48,21 @@ class RunStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Looked up once: each look-up of a Java class takes several calls.
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def run_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
-    def _path(self, path: str):
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-    def _files(self):
-        return self._path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def _names(self, folder: str) -> list[str]:
         """Names of the finished files in one of the store's own folders, sorted."""
-        files, path = self._files(), self._path(f"{self.root}/{folder}")
+        files, path = self._files, self._path(f"{self.root}/{folder}")
         found = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
         return sorted(n.removesuffix(".json") for n in found if n.endswith(".json"))
 
     def _load(self, folder: str, name: str) -> dict:
-        stream = self._files().open(self._path(f"{self.root}/{folder}/{name}.json"))
+        stream = self._files.open(self._path(f"{self.root}/{folder}/{name}.json"))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -73,7 +70,7 @@ class RunStore:
 
     def _publish(self, folder: str, name: str, content: dict) -> None:
         """Write a small file that appears whole, under its name, or not at all."""
-        files, target = self._files(), self._path(f"{self.root}/{folder}/{name}.json")
+        files, target = self._files, self._path(f"{self.root}/{folder}/{name}.json")
         unfinished = self._path(f"{self.root}/{folder}/_{name}-{uuid.uuid4().hex}")
         stream = files.create(unfinished, False)
         stream.write(bytearray(json.dumps(content).encode()))
@@ -83,12 +80,16 @@ class RunStore:
             files.delete(unfinished, False)
 
     def write(self, df: DataFrame, table: str, run_id: str, partition_by: list[str] | None = None) -> str:
-        """Write one table of a run (overwriting that run's folder only)."""
+        """Write one table of a run (overwriting that run's folder only), if asked in a folder for each key.
+
+        Rows of a key are brought together first, so that it has few files;
+        keys with many rows are spread over several tasks.
+        """
         path = self.run_path(table, run_id)
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         return path
 
     def commit(self, run_id: str, row_counts: dict[str, int], max_ids: dict[str, int] | None = None) -> None:
@@ -102,7 +103,7 @@ class RunStore:
 
     def is_committed(self, run_id: str) -> bool:
         """Whether the run's marker exists."""
-        return self._files().exists(self._path(f"{self.root}/{COMMITS}/{run_id}.json"))
+        return self._files.exists(self._path(f"{self.root}/{COMMITS}/{run_id}.json"))
 
     def _state(self) -> tuple[dict[str, dict[str, list]], list[str]]:
         """Live runs of each table, as {table: {run: [rows, largest id]}}, and all markers: metadata, not data."""
@@ -127,8 +128,11 @@ class RunStore:
 
     def read_runs(self, table: str, runs: Iterable[str], schema: T.StructType | None = None) -> DataFrame:
         """Some runs of a table as one DataFrame, which stays the same whatever is committed later."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(self.run_path(table, r) for r in runs))
+        # From the table's folder down, so that runs with a folder for each key can be read together.
+        reader = self.spark.read.option("basePath", f"{self.root}/{table}")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*(self.run_path(table, r) for r in runs)).drop("run")
 
     def read_all(self, table: str, schema: T.StructType, exclude_run: str | None = None) -> DataFrame:
         """Every committed run of an appended table, optionally but one."""
@@ -156,7 +160,9 @@ class RunStore:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         return self.read_runs(table, runs[-1:], schema)
 
-    def compact(self, tables: dict[str, T.StructType], target_bytes: int = TARGET_BYTES) -> dict[str, int]:
+    def compact(
+        self, tables: dict[str, T.StructType], target_bytes: int = TARGET_BYTES, partition_by: list[str] | None = None
+    ) -> dict[str, int]:
         """Merge the small runs of appended tables into files of about ``target_bytes``; how many runs each table had merged.
 
         Runs of that size or more stay as they are, so a run is rewritten a few
@@ -169,12 +175,14 @@ class RunStore:
         merged_id, merged = new_run_id(), {}
         for table, schema in tables.items():
             runs = live.get(table, {})
-            sizes = {r: self._files().getContentSummary(self._path(self.run_path(table, r))).getLength() for r in runs}
+            sizes = {r: self._files.getContentSummary(self._path(self.run_path(table, r))).getLength() for r in runs}
             small = sorted(r for r, size in sizes.items() if size < target_bytes)
             if len(small) < 2:
                 continue
-            files = -(-sum(sizes[r] for r in small) // target_bytes)
-            self.write(self.read_runs(table, small, schema).coalesce(files), table, merged_id)
+            rows = self.read_runs(table, small, schema)
+            if not partition_by:
+                rows = rows.coalesce(-(-sum(sizes[r] for r in small) // target_bytes))
+            self.write(rows, table, merged_id, partition_by)
             rows, top = self.written_stats(table, merged_id)
             if rows != (expected := sum(runs[r][0] for r in small)):
                 raise RuntimeError(f"{table}: {rows} rows after merging {expected}")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from airlens.functions import clock_at, clock_micros
 from airlens.operators.daily import SENSOR_ERROR_THRESHOLD
 from airlens.schemas import RAW_AIR_QUALITY, READING
 from airlens.sources.store import RunStore
@@ -46,10 +47,6 @@ _COUNTED = "city string, inserted long, id long, recorded long, micros long"
 _CHANGES = f"{_COUNTED}, previous long, active boolean"
 
 
-def _since_1970(time: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
-
-
 def news_of(readings: np.ndarray) -> np.ndarray:
     """The news among rows of ``NUMBERS``, in the order of insertion and id."""
     ordered = readings[np.lexsort((readings[:, 1], readings[:, 0]))]
@@ -80,8 +77,8 @@ def _merge(threshold: int):
         after = alerts_of(news, threshold)
         changed = [(*key, *alert, previous, True) for alert, previous in after.items() if before.get(alert, -1) != previous]
         changed += [(*key, *alert, None, False) for alert in before.keys() - after.keys()]
-        found = pd.DataFrame(changed, columns=["city", *NUMBERS, "previous", "active"])
-        yield found.astype({"previous": "Int64"})
+        if changed:
+            yield pd.DataFrame(changed, columns=["city", *NUMBERS, "previous", "active"]).astype({"previous": "Int64"})
 
     return run
 
@@ -103,7 +100,7 @@ def stream_pollution_alerts(
     raw = stream_parquet(spark, raw_location, RAW_AIR_QUALITY, max_files_per_trigger)
     usable = F.col("city").isNotNull() & F.col("recorded_at").isNotNull() & (F.col("value") <= SENSOR_ERROR_THRESHOLD)
     counted = raw.where(usable).select(
-        "city", _since_1970("inserted_at").alias("inserted"), "id", _since_1970("recorded_at").alias("recorded"),
+        "city", clock_micros("inserted_at").alias("inserted"), "id", clock_micros("recorded_at").alias("recorded"),
         (F.col("value") * 1_000_000).cast("long").alias("micros"),
     )
     # Before the shuffle, so that a city's repeated polls don't pile up in its task.
@@ -111,9 +108,6 @@ def stream_pollution_alerts(
         _merge(round(threshold * 1_000_000)), _CHANGES, "news binary", "update", GroupStateTimeout.NoTimeout
     )
 
-    def time(micros: str) -> Column:
-        return F.timestamp_add("MICROSECOND", F.col(micros), F.lit("1970-01-01").cast("timestamp_ntz"))
-
     def value(micros: str) -> Column:
         return (F.col(micros).cast("decimal(18,0)") / 1_000_000).cast(READING)
 
@@ -122,7 +116,7 @@ def stream_pollution_alerts(
         if store.is_committed(run_id):
             return
         versions = batch.select(
-            "id", "city", time("recorded").alias("recorded_at"), time("inserted").alias("inserted_at"),
+            "id", "city", clock_at("recorded").alias("recorded_at"), clock_at("inserted").alias("inserted_at"),
             value("micros").alias("value"), value("previous").alias("previous_value"), "active",
             F.lit(batch_id).cast("bigint").alias("version"),
         )

@@ -162,3 +162,17 @@ def test_late_news_withdraws_and_changes_alerts():
     news = SA.news_of(np.concatenate([news, [(0, 9, 3, 200)]]))
     assert SA.alerts_of(news, 120) == {(0, 9, 3, 200): 100}
     assert SA.alerts_of(SA.news_of(np.zeros((0, 4), int)), 120) == {}
+
+
+def test_results_do_not_depend_on_a_zone_that_changes_its_clocks(spark, data_root):
+    from airlens.plans import marts
+
+    # Clocks there went back on 2026-11-01 and forward on 2026-03-08.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for name, job in {"stream_pollution_alerts": SA.stream_pollution_alerts_table, "readings_with_weather": marts.readings_with_weather}.items():
+            got = as_bag(job(spark, f"{data_root}/sf0.001").collect())
+            assert got == as_bag(duck(f"{data_root}/sf0.001").execute(reference_sql(name)).fetchall())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

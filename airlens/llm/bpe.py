@@ -29,11 +29,11 @@ _END = "\0"
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WINDOW = 4096
 _PIECE = 1 << 16
-_GAP = re.compile(r"\S(?=\s)")
 _CACHED = 400_000
 _CACHED_LENGTH = 40
 #: White space as Unicode has it; Python's own \s also takes four control characters.
 _SPACE = "\t-\r \x85\xa0  -     　"
+_GAP = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
 
 
 def byte_symbols() -> list[str]:
@@ -298,10 +298,13 @@ def encode_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             ids, texts = [], []
             for text in batch["text"]:
-                packed = b"".join(encode.stream(text.as_py() or ""))
                 decode.reset()
-                ids.append(packed)
-                texts.append(decode.text(np.frombuffer(packed, "<u4").tolist(), final=True))
+                packed, decoded = [], []
+                for piece in encode.stream(text.as_py() or ""):
+                    packed.append(piece)
+                    decoded.append(decode.text(np.frombuffer(piece, "<u4").tolist()))
+                ids.append(b"".join(packed))
+                texts.append("".join(decoded) + decode.text([], final=True))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"]
             )

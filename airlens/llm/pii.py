@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ ANNOUNCING = "account|api|auth|card|carte|compte|contact|credential|cuenta|email
 HARMLESS = "chapter|figure|isbn|issn|kapitel|licensed|page|pages|section|seite|table|version"
 CERTAIN = 0.95
 _ROUNDS = 50
+_SUMMED_AT_ONCE = 256
 _VOTES = ("shape", "gazetteer", "context")
 _SPAN = "array<struct<start:int,kind:int,end:int,strict:boolean,shape:int,gazetteer:int,context:int,size:int>>"
 
@@ -59,37 +61,68 @@ def _strict(kind: str, hit: Column) -> Column:
     return F.lit(kind == "email")
 
 
-def _matches(text: Column, kind: str) -> Column:
-    """Spans of one kind in code points, with the labelers' votes."""
-    gaps, hits = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, not again for every element of an array that needs it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    def described(hit: Column, i: Column) -> Column:
-        before, after = F.right(F.get(gaps, i), F.lit(40)), F.left(F.get(gaps, i + 1), F.lit(1))
-        strict = _strict(kind, hit)
-        shape = F.length(hit) >= 32 if kind == "secret" else strict
-        return F.struct(
-            F.length(F.get(gaps, i)).alias("gap"),
-            F.length(hit).alias("length"),
-            strict.alias("strict"),
-            F.when(shape, 1).otherwise(-1).alias("shape"),
-            F.when(before.rlike(rf"(?i)\b(?:{ANNOUNCING})\b"), 1)
-            .when(before.rlike(rf"(?i)\b(?:{HARMLESS})\b"), -1).otherwise(0).alias("gazetteer"),
-            F.when(before.rlike(r"[\p{L}\p{N}]$") | after.rlike(r"^[\p{L}\p{N}]"), -1)
-            .when(before.rlike(r"[:=#][ \"']*$"), 1).otherwise(0).alias("context"),
-        )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+def _running_sums(values: Column) -> Column:
+    """The sum of an array up to each of its elements.
 
-    def placed(done: Column, hit: Column) -> Column:
-        begin = done["at"] + hit["gap"]
-        end = begin + hit["length"]
-        span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), hit["strict"].alias("strict"),
-            *[hit[v].alias(v) for v in _VOTES], F.ceil(F.log2(hit["length"])).cast("int").alias("size"),
-        )
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).cast(_SPAN).alias("spans"))
+    An array grows by copying it, so sums are taken in blocks, and each block
+    starts from the sum of those before it.
+    """
+
+    def summed(block: Column) -> Column:
+        zero = F.array(F.lit(0)).cast("array<int>")
+        return F.aggregate(block, zero, lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x).cast("array<int>"))
 
-    found = F.aggregate(F.transform(hits, described), start, placed, lambda done: done["spans"])
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMMED_AT_ONCE))
+    blocks = F.transform(starts, lambda at: summed(F.slice(values, at, F.lit(_SUMMED_AT_ONCE))))
+    return _once(blocks, lambda found: _once(
+        summed(F.transform(found, lambda block: F.element_at(block, -1))),
+        lambda before: F.flatten(F.transform(
+            found, lambda block, i: F.transform(F.slice(block, 2, _SUMMED_AT_ONCE), lambda x: x + F.get(before, i))
+        )),
+    ))
+
+
+def _matches(text: Column, kind: str) -> Column:
+    """Spans of one kind in code points, with the labelers' votes."""
+
+    def described(found: Column) -> Column:
+        def one(hit: Column, i: Column) -> Column:
+            gap = F.get(found["gaps"], i)
+            before, after = F.right(gap, F.lit(40)), F.left(F.get(found["gaps"], i + 1), F.lit(1))
+            strict = _strict(kind, hit)
+            shape = F.length(hit) >= 32 if kind == "secret" else strict
+            return F.struct(
+                F.length(gap).alias("gap"),
+                F.length(hit).alias("length"),
+                strict.alias("strict"),
+                F.when(shape, 1).otherwise(-1).alias("shape"),
+                F.when(before.rlike(rf"(?i)\b(?:{ANNOUNCING})\b"), 1)
+                .when(before.rlike(rf"(?i)\b(?:{HARMLESS})\b"), -1).otherwise(0).alias("gazetteer"),
+                F.when(before.rlike(r"[\p{L}\p{N}]$") | after.rlike(r"^[\p{L}\p{N}]"), -1)
+                .when(before.rlike(r"[:=#][ \"']*$"), 1).otherwise(0).alias("context"),
+            )
+
+        return F.transform(found["hits"], one)
+
+    def placed(hits: Column) -> Column:
+        def one(ends: Column) -> Column:
+            return F.transform(hits, lambda hit, i: F.struct(
+                (F.get(ends, i) - hit["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), F.get(ends, i).alias("end"),
+                hit["strict"].alias("strict"), *[hit[v].alias(v) for v in _VOTES],
+                F.ceil(F.log2(hit["length"])).cast("int").alias("size"),
+            ))
+
+        return _once(_once(F.transform(hits, lambda hit: hit["gap"] + hit["length"]), _running_sums), one)
+
+    parts = F.struct(
+        F.split(text, PATTERNS[kind], -1).alias("gaps"), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)).alias("hits")
+    )
+    found = _once(_once(parts, described), placed).cast(_SPAN)
     return F.when(text.rlike(PATTERNS[kind]), found).otherwise(F.array().cast(_SPAN))
 
 

@@ -3,7 +3,8 @@
 A page is cut into blocks of text at block-level tags. Each block is described
 by its number of words and its link density, by those of the blocks around it,
 and by what the elements that enclose it say about their content. A decision
-tree, trained on a small labelled table, tells article text from the rest.
+tree, trained on a small labelled table, tells article text from the rest:
+where the enclosing elements say it, by them, else by words and links.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ _ASIDE_WORDS = frozenset(
 )
 #: Words in class and id that name the article itself.
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
+#: Words that make the name of such a part that of a layout around the article, as in has-sidebar.
+_LAYOUT_WORDS = frozenset("has no with without".split())
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S++)))?")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -74,6 +77,8 @@ def _place(tag: str, attributes: str, around: int) -> int:
     if around == -2 or "hidden" in values or _NOT_SHOWN.search(values.get("style", "")):
         return -2
     words = {w.lower() for name in ("class", "id", "role") for w in _WORD_PARTS.findall(values.get(name, ""))}
+    if words & _LAYOUT_WORDS:
+        words.clear()
     if tag == "main":
         return 1
     if tag in _ASIDE or (tag == "header" and around == 0) or words & _ASIDE_WORDS:
@@ -164,25 +169,24 @@ def blocks(page: str) -> list[Block]:
 
 #: Labelled blocks: words and link density of the block before, the block and the one after; place; 1 for article text.
 LABELLED = """
-0 0 6 1 5 1 -1 0      6 1 1 1 1 1 -1 0      1 1 1 1 9 0 -1 0      1 1 8 0 10 0 -1 0     40 0 7 0 0 0 -1 0
-60 0 35 0 20 0 -1 0   25 0 60 0 30 0 -1 0   12 0 25 0.2 9 0 -1 0  0 0 90 0 12 0 -1 0    80 0 12 0.5 3 1 -1 0
-5 1 8 0 90 0 -1 0     30 0 50 0 60 0 -1 0   90 0 80 0 120 0 -1 0  0 0 12 0 300 0 -1 0   6 0 40 0 55 0.1 -1 0
-55 0 30 0 40 0 -1 0   58 0 25 0 0 0 -1 0    60 0 12 0 0 0 -1 0   45 0 70 0 55 0 -1 0   57 0 99 0 62 0 -1 0
-3 0 45 0 90 0 -1 0    80 0 33 0.1 5 0 -1 0  2 1 150 0 70 0 -1 0   99 0 20 0 80 0 -1 0   40 0 9 0 200 0 -1 0
-8 0 10 0 50 0 1 1     10 0 80 0 60 0 1 1    60 0 1 0 70 0 1 1     70 0 2 0 7 0 1 1      0 0 12 0 1 0 1 1
-5 1 9 0 40 0 1 1      90 0 45 0.1 30 0 1 1  30 0 4 1 50 0 1 1     45 0 30 0.4 8 0 1 1   1 0 1 0 1 0 1 1
-20 0 6 0.5 30 0 1 1   3 1 150 0 5 1 1 1     0 0 3 0 0 0 1 1       2 0 300 0.05 2 0 1 1  9 0 3 1 4 1 1 0
-0 0 3 1 4 1 0 0       4 1 2 1 3 1 0 0       3 1 5 0 2 1 0 0       50 0 6 0.8 4 1 0 0    12 1 30 0.9 8 1 0 0
-4 1 6 0 60 0 0 0      1 1 3 1 90 0 0 0      70 0 6 0 2 1 0 0      6 1 2 0 45 0 0 0      8 0 5 1 70 0 0 0
-2 1 4 0 3 0 0 0       4 0 3 0 2 1 0 0       70 0 5 1 6 1 0 0      5 1 20 0.7 40 0 0 0   3 0 7 0 0 0 0 0
-4 1 60 0 45 0 0 1     60 0 45 0 70 0 0 1    45 0 70 0.1 5 1 0 1   80 0 20 0 65 0 0 1    3 0 35 0 50 0 0 1
-4 1 5 1 3 1 1 0       2 1 7 1 6 1 1 0       6 1 3 1 0 0 1 0       5 1 7 1 3 0 1 1       60 0 5 1 4 1 1 0
-5 1 7 1 45 0 1 1      80 0 6 1 70 0 1 1     3 0 5 1 60 0 1 1      90 0 8 1 30 0 1 1     0 0 6 1 40 0 1 1
-4 1 3 0 40 0 1 1       2 1 2 0 5 0 1 1       30 0 40 0 5 1 1 1     6 0 3 0 4 1 1 1       5 1 2 0 4 1 1 1
-6 1 4 0 3 1 1 1       90 0 5 0 6 1 1 1      3 1 5 0 0 0 1 1       5 1 12 0.2 6 1 1 1    70 0 8 0.3 4 1 1 1
-0 0 6 1 4 0 1 1       80 0 5 1 6 0 1 1      5 1 3 1 12 1 1 0      40 0 4 1 25 1 1 0     7 1 6 1 0 0 1 0
-170 0 260 0 190 0 -1 1 0 0 220 0 180 0 -1 1 210 0 240 0 0 0 -1 1  4 1 230 0 200 0 -1 1  190 0 300 0.1 9 0 -1 1
-55 0 4 0 60 0 0 1     70 0 9 0 40 0 0 1     2 1 110 0 3 1 0 1     0 0 25 0 0 0 0 1      40 0 25 0.2 30 0 0 1
+0 0 6 1 5 1 -1 0        6 1 1 1 1 1 -1 0        1 1 1 1 9 0 -1 0        1 1 8 0 10 0 -1 0       40 0 7 0 0 0 -1 0
+60 0 35 0 20 0 -1 0     25 0 60 0 30 0 -1 0     12 0 25 0.2 9 0 -1 0    0 0 90 0 12 0 -1 0      80 0 12 0.5 3 1 -1 0
+5 1 8 0 90 0 -1 0       30 0 50 0 60 0 -1 0     90 0 80 0 120 0 -1 0    0 0 12 0 300 0 -1 0     6 0 40 0 55 0.1 -1 0
+55 0 30 0 40 0 -1 0     58 0 25 0 0 0 -1 0      60 0 12 0 0 0 -1 0      45 0 70 0 55 0 -1 0     57 0 99 0 62 0 -1 0
+3 0 45 0 90 0 -1 0      80 0 33 0.1 5 0 -1 0    2 1 150 0 70 0 -1 0     99 0 20 0 80 0 -1 0     40 0 9 0 200 0 -1 0
+8 0 10 0 50 0 1 1       10 0 80 0 60 0 1 1      60 0 1 0 70 0 1 1       70 0 2 0 7 0 1 1        0 0 12 0 1 0 1 1
+5 1 9 0 40 0 1 1        90 0 45 0.1 30 0 1 1    30 0 4 1 50 0 1 1       45 0 30 0.4 8 0 1 1     1 0 1 0 1 0 1 1
+20 0 6 0.5 30 0 1 1     3 1 150 0 5 1 1 1       0 0 3 0 0 0 1 1         2 0 300 0.05 2 0 1 1    9 0 3 1 4 1 1 1
+0 0 3 1 4 1 0 0         4 1 2 1 3 1 0 0         3 1 5 0 2 1 0 0         50 0 6 0.8 4 1 0 0      12 1 30 0.9 8 1 0 0
+4 1 6 0 60 0 0 0        1 1 3 1 90 0 0 0        70 0 6 0 2 1 0 0        6 1 2 0 45 0 0 0        8 0 5 1 70 0 0 0
+2 1 4 0 3 0 0 0         4 0 3 0 2 1 0 0         70 0 5 1 6 1 0 0        5 1 20 0.7 40 0 0 0     3 0 7 0 0 0 0 0
+4 1 60 0 45 0 0 1       60 0 45 0 70 0 0 1      45 0 70 0.1 5 1 0 1     80 0 20 0 65 0 0 1      3 0 35 0 50 0 0 1
+4 1 5 1 3 1 1 1         2 1 7 1 6 1 1 1         6 1 3 1 0 0 1 1         5 1 7 1 3 0 1 1         60 0 5 1 4 1 1 1
+5 1 7 1 45 0 1 1        80 0 6 1 70 0 1 1       3 0 5 1 60 0 1 1        90 0 8 1 30 0 1 1       0 0 6 1 40 0 1 1
+4 1 3 0 40 0 1 1        2 1 2 0 5 0 1 1         30 0 40 0 5 1 1 1       6 0 3 0 4 1 1 1         5 1 2 0 4 1 1 1
+6 1 4 0 3 1 1 1         90 0 5 0 6 1 1 1        3 1 5 0 0 0 1 1         5 1 12 0.2 6 1 1 1      70 0 8 0.3 4 1 1 1
+0 0 6 1 4 0 1 1         80 0 5 1 6 0 1 1        5 1 3 1 12 1 1 1        40 0 4 1 25 1 1 1       7 1 6 1 0 0 1 1
+55 0 4 0 60 0 0 1       70 0 9 0 40 0 0 1       2 1 110 0 3 1 0 1       0 0 25 0 0 0 0 1        40 0 25 0.2 30 0 0 1
 """
 _FEATURES = 7
 

@@ -50,6 +50,15 @@ def test_encoding_equals_the_tokenizers_library(path):
         assert decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("path", [WORD, BYTE])
+def test_encoding_in_pieces_equals_the_tokenizers_library(monkeypatch, path):
+    monkeypatch.setattr(bpe, "_PIECE", 5)
+    draw, library, encode = random.Random(8), tokenizers.Tokenizer.from_file(path), bpe.Encoder(path)
+    for _ in range(3000):
+        text = "".join(draw.choices("ab!'s1\x1c\x1d\x1e\x1f \t\n\x0b\x85\xa0é", k=30))
+        assert np.frombuffer(b"".join(encode.stream(text)), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("mixture", [None, {"s0": 1, "s1": 1}])
 def test_packing_places_every_token_once(docs, mixture):
     library = tokenizers.Tokenizer.from_file(BYTE)
@@ -180,6 +189,19 @@ def test_strict_personal_data_equals_plain_patterns(spark):
             assert [(s.start, s.end) for s in row.base if pii.KINDS[s.kind] == kind] == spans
 
 
+def test_many_numbers_in_one_text(spark):
+    numbers = [4_111_111_111_111_111 + 7 * i for i in range(50_000)]
+
+    def luhn(number: int) -> bool:
+        digits = [int(d) for d in reversed(str(number))]
+        return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
+
+    docs = spark.createDataFrame([(1, ", ".join(map(str, numbers)))], "doc_id long, text string")
+    (row,) = pii.personal_data(docs).collect()
+    card = pii.KINDS.index("card")
+    assert [tuple(s) for s in row.base] == [(18 * i, card, 18 * i + 16) for i, n in enumerate(numbers) if luhn(n)]
+
+
 def test_redaction_keeps_all_else(spark):
     # Made up: an address, a card number for tests, a phone number and a token.
     text = "é write a.b@example.com, card 4111 1111 1111 1111 or +1 (555) 010-9999 now"
@@ -272,13 +294,26 @@ def test_an_article_counts_wherever_it_stands(around):
     assert web_text.main_text(page) == "Title\nSome text."
 
 
-def test_words_and_links_decide_against_the_place():
-    prose = "<p>" + "word " * 250 + "</p>"
+@pytest.mark.parametrize("beside", [
+    "div class=comments", "section id=comments", "div hidden", 'div style="display: none"', "footer", "form", "nav", 'div class="cookie-notice"',
+])
+def test_what_is_not_the_article_stays_out_at_any_length(beside):
+    # Made up: blocks much longer than the article, beside it and within it.
+    other = f"<{beside}>{'<p>' + 'word ' * 250 + '</p>'}</{beside.split()[0]}>"
+    assert web_text.main_text(f"{other}<article><h1>Title</h1>{other}<p>Some text.</p></article>{other}") == "Title\nSome text."
+    assert web_text.main_text(other) == ""
+
+
+def test_an_article_keeps_its_own_lists_of_links():
+    links = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(6))
+    page = f"<nav>{links}</nav><article><h1><a href=/>A title</a></h1><p>By us.</p><h2>References</h2><ul>{links}</ul></article>"
+    assert web_text.main_text(page) == "\n".join(["A title", "By us.", "References", *(f"Source {i}" for i in range(6))])
+
+
+def test_words_and_links_decide_where_no_element_tells():
+    prose = "<p>" + "word " * 80 + "</p>"
     links = "".join(f"<li><a href=/{i}>More on {i}</a></li>" for i in range(5))
-    linked = "<h1><a href=/>A title</a></h1><p>By us.</p>"
-    assert web_text.main_text(f"<nav>{links}</nav><article>{linked}<p>See:</p><ul>{links}</ul></article>") == "A title\nBy us.\nSee:"
-    assert web_text.main_text(f'<div class="widget">{prose * 3}</div>').count("word") == 750
-    assert web_text.main_text(f"<article>{prose}<p><a href=/>A source</a></p>{prose}<ul>{links}</ul></article>").count("\n") == 2
+    assert web_text.main_text(f'<div class="has-sidebar"><ul>{links}</ul>{prose * 2}<ul>{links}</ul></div>').split() == ["word"] * 160
 
 
 def test_elements_without_end_tag_leave_the_rest_of_the_page():

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from airlens.llm.packing import byte_level_encoding, byte_level_ids
 
-_KNOWN_WINDOWS = 300_000
+_KNOWN_WINDOWS = 200_000
 _KNOWN_BYTES = 128
-_OUT_BYTES = 32 << 20
+_OUT_BYTES = 16 << 20
 
 
 class Windows(dict):

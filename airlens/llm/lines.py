@@ -2,11 +2,11 @@
 
 Every line gets a MinHash signature of its character shingles. Signatures are
 cut into bands; lines that share a band are candidates. One bit of every hash
-makes a sketch that rules out most chance meetings, and an exact Jaccard check
-of the shingle sets decides on the others. Distributed union-find joins linked lines
-into components, of which one line stays in the corpus. Equal lines are one
-line from the start, and groups of candidates that several bands repeat are
-checked once.
+makes a sketch that rules out many chance meetings, the whole signatures rule
+out nearly all others, and an exact Jaccard check of the shingle sets decides.
+Only lines that come that far have their text sent anywhere. Distributed
+union-find joins linked lines into components, of which one line stays in the
+corpus. Groups of candidates that several bands repeat are checked once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.components import components
@@ -28,6 +28,10 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 4
 #: Differing bits that sketches may have. Of the 40 bits four differ on average at a similarity of 0.8.
 SKETCH_RADIUS = 10
+#: Hashes that signatures must share. Of the 40 hashes 32 are equal on average at a similarity of 0.8, and fewer than 22 in 1 of 10,000 pairs.
+SHARED_HASHES = 22
+#: Lines that a task remembers, so that it works out the bands of a frequent line once.
+_REMEMBERED = 1 << 18
 _CHARS_AT_ONCE = 1 << 18
 _LINES_AT_ONCE = 256
 #: Bits by which lines are compared before their shingles are.
@@ -54,7 +58,10 @@ def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A row of band keys for each line, from MinHash signatures of its shingles, and its sketch; no line may be empty."""
+    """A row of band keys for each line, from MinHash signatures of its shingles, and its sketch; no line may be empty.
+
+    A key holds 16 bits of each of its band's hashes side by side, so that the keys of a line are its signature too.
+    """
     mixed, starts = _shingle_hashes(lines)
     sizes = np.array([len(line) for line in lines])
     # The places between lines must never be a minimum, so each line is reduced from its start to its end alone.
@@ -62,38 +69,74 @@ def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     factors = np.random.default_rng(7).integers(0, 1 << 32, (BANDS * BAND_ROWS, 2), np.uint32) | np.uint32(1)
     keys, sketches = np.zeros((len(lines), BANDS), np.uint64), np.zeros(len(lines), np.int64)
     for i, (factor, term) in enumerate(factors):
-        least = np.minimum.reduceat(mixed * factor + term, edges)[::2].astype(np.uint64)
-        band = keys[:, i // BAND_ROWS]
-        keys[:, i // BAND_ROWS] = (band ^ least) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i // BAND_ROWS)
-        # The lowest bits of a minimum and of its factor depend on each other, so the sketch takes a higher one.
-        sketches = sketches << 1 | ((least * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(63)).astype(np.int64)
+        # The lowest bits of a minimum and of its factor depend on each other, so higher ones are taken.
+        least = np.minimum.reduceat(mixed * factor + term, edges)[::2].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        keys[:, i // BAND_ROWS] = keys[:, i // BAND_ROWS] << np.uint64(16) | least >> np.uint64(48)
+        sketches = sketches << 1 | (least >> np.uint64(63)).astype(np.int64)
     return keys.view(np.int64), sketches
 
 
+def _lines_of(text: str | None) -> Iterator[tuple[int, str]]:
+    """Number and content of every line that isn't blank, without the white space around it."""
+    return ((number, line) for number, line in enumerate(map(str.strip, (text or "").split("\n"))) if line)
+
+
+def _name(line: str) -> int:
+    return xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - (1 << 63)
+
+
 def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        doc, doc_id, number, lines = zip(*rows)
-        hashes = np.array([xxhash.xxh64_intdigest(x.encode("utf-8", "replace")) for x in lines], np.uint64).view(np.int64)
-        keys, sketches = band_keys(lines)
-        bands = pa.ListArray.from_arrays(np.arange(0, BANDS * len(lines) + 1, BANDS, np.int32), keys.ravel())
-        columns = [pa.array(doc, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(number, pa.int32()), pa.array(hashes)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.string()), pa.array(sketches), bands], _LINE_COLUMNS)
-
-    rows, chars = [], 0
+    """Every line's place and name; its sketch and bands too, unless the task has just given them for an equal line."""
+    known: set[int] = set()
+
+    def batch_of(rows: list[tuple], lines: list[str]) -> pa.RecordBatch:
+        keys, sketches = band_keys(lines) if lines else (np.zeros((0, BANDS), np.int64), np.zeros(0, np.int64))
+        new = np.array([row[-1] for row in rows])
+        ends = np.cumsum(new) * BANDS
+        bands = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), keys.ravel())
+        places = np.maximum(np.cumsum(new) - 1, 0)
+        signs = pa.array(sketches[places] if len(sketches) else np.zeros(len(rows), np.int64), mask=~new)
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64())
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+        return pa.RecordBatch.from_arrays([*columns, signs, bands], ["doc", "doc_id", "number", "line", "sketch", "bands"])
+
+    rows, lines, chars = [], [], 0
     for batch in batches:
         for doc, doc_id, text in zip(batch["doc"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
-            for number, line in enumerate((text.as_py() or "").split("\n")):
-                if line := line.strip():
-                    rows.append((doc, doc_id, number, line))
+            for number, line in _lines_of(text.as_py()):
+                name = _name(line)
+                new = name not in known
+                rows.append((doc, doc_id, number, name, new))
+                if new:
+                    if len(known) >= _REMEMBERED:
+                        known.clear()
+                    known.add(name)
+                    lines.append(line)
                     chars += len(line)
-                    if chars >= _CHARS_AT_ONCE:
-                        yield batch_of(rows)
-                        rows, chars = [], 0
+                if chars >= _CHARS_AT_ONCE or len(rows) >= _CHARS_AT_ONCE:
+                    yield batch_of(rows, lines)
+                    rows, lines, chars = [], [], 0
     if rows:
-        yield batch_of(rows)
+        yield batch_of(rows, lines)
 
 
-_LINE_COLUMNS = ["doc", "doc_id", "number", "line", "content", "sketch", "bands"]
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name and content of every line."""
+
+    def batch_of(lines: list[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(map(_name, lines), pa.int64()), pa.array(lines)], ["line", "content"])
+
+    lines, chars = [], 0
+    for batch in batches:
+        for text in batch["text"]:
+            for _, line in _lines_of(text.as_py()):
+                lines.append(line)
+                chars += len(line)
+                if chars >= _CHARS_AT_ONCE:
+                    yield batch_of(lines)
+                    lines, chars = [], 0
+    if lines:
+        yield batch_of(lines)
 
 
 def _close_sketches(lines: np.ndarray, sketches: np.ndarray) -> Iterator[np.ndarray]:
@@ -118,14 +161,15 @@ def _set_names(lines: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mixed ^ mixed >> np.uint64(32), starts).view(np.int64)
 
 
-def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of each bucket that may be similar, under a name made from the lines themselves."""
+def _named(groups: list[np.ndarray]) -> pa.RecordBatch:
+    """Sets of lines, each under a name made from the lines themselves."""
+    lines, sizes = np.concatenate(groups), np.array([len(g) for g in groups])
+    names = np.repeat(_set_names(lines, np.cumsum(sizes) - sizes), sizes)
+    return pa.RecordBatch.from_arrays([pa.array(names), pa.array(lines)], ["bucket", "line"])
 
-    def named(groups: list[np.ndarray]) -> pa.RecordBatch:
-        lines, sizes = np.concatenate(groups), np.array([len(g) for g in groups])
-        names = np.repeat(_set_names(lines, np.cumsum(sizes) - sizes), sizes)
-        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(lines)], ["bucket", "line"])
 
+def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of each bucket that may be similar by their sketches."""
     for whole in whole_groups(batches, "bucket"):
         keys, lines, sketches = (whole[name].to_numpy() for name in ("bucket", "line", "sketch"))
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -138,7 +182,43 @@ def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             own, first = np.unique(lines[start : start + size], return_index=True)
             found.extend(_close_sketches(own, sketches[start : start + size][first]))
         if found:
-            yield named(found)
+            yield _named(found)
+
+
+def _close_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of each group that steps between signatures with enough equal hashes connect."""
+    for whole in whole_groups(batches, "bucket"):
+        keys, lines = whole["bucket"].to_numpy(), whole["line"].to_numpy()
+        hashes = np.stack([whole[name].to_numpy() for name in _SIGNATURE], 1).view(np.uint8)
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        pairs = starts[sizes == 2]
+        pairs = pairs[(hashes[pairs] == hashes[pairs + 1]).sum(1) >= SHARED_HASHES]
+        found = list(np.sort(np.stack([lines[pairs], lines[pairs + 1]], 1), 1))
+        for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+            left = np.arange(start, start + size)
+            while len(left) > 1:
+                members, reached, left = [left[:1]], [left[0]], left[1:]
+                while reached and len(left):
+                    near = (hashes[left] == hashes[reached.pop()]).sum(1) >= SHARED_HASHES
+                    if near.any():
+                        members.append(left[near])
+                        reached.extend(left[near])
+                        left = left[~near]
+                if len(members) > 1:
+                    found.append(np.sort(lines[np.concatenate(members)]))
+        if found:
+            yield _named(found)
+
+
+#: Columns that hold a signature, with eight bits of each hash.
+_SIGNATURE = [f"s{i}" for i in range(BANDS // 2)]
+
+
+def _signature() -> list[Column]:
+    low = F.lit(0x00FF00FF00FF00FF)
+    halves = [F.get("bands", i).bitwiseAND(low) for i in range(BANDS)]
+    return [halves[2 * i].bitwiseOR(F.shiftleft(halves[2 * i + 1], 8)).alias(name) for i, name in enumerate(_SIGNATURE)]
 
 
 def shingle_codes(lines: list[str]) -> list[np.ndarray]:
@@ -208,15 +288,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(
         F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("bigint"), F.col("text").cast("string")
     )
-    kinds = "doc bigint, doc_id bigint, number int, line bigint, content string, sketch bigint, bands array<bigint>"
+    kinds = "doc bigint, doc_id bigint, number int, line bigint, sketch bigint, bands array<bigint>"
     lines = stored(texts.mapInArrow(_signed_lines, kinds), "lines")
-    groups = stored(
-        lines.select(F.explode("bands").alias("bucket"), "line", "sketch").repartition("bucket").sortWithinPartitions("bucket")
+    signed = lines.where("sketch is not null")
+    buckets = F.transform("bands", lambda band, i: F.xxhash64(i, band))
+    sketched = stored(
+        signed.select(F.explode(buckets).alias("bucket"), "line", "sketch").repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(_candidate_groups, "bucket bigint, line bigint").distinct(),
+        "sketched_lines",
+    )
+    asked = stored(sketched.select("line").distinct(), "candidate_lines")
+    signatures = signed.join(broadcast_if_small(asked), "line", "left_semi").select("line", *_signature()).dropDuplicates(["line"])
+    groups = stored(
+        sketched.join(signatures, "line").repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(_close_signatures, "bucket bigint, line bigint").distinct(),
         "line_groups",
     )
-    asked = stored(groups.select("line").distinct(), "candidate_lines")
-    contents = lines.select("line", "content").join(broadcast_if_small(asked), "line", "left_semi").dropDuplicates(["line"])
+    near = stored(groups.select("line").distinct(), "near_lines")
+    contents = (
+        texts.select("text").mapInArrow(_contents, "line bigint, content string")
+        .join(broadcast_if_small(near), "line", "left_semi").dropDuplicates(["line"])
+    )
     links = (
         groups.join(contents, "line").select("bucket", "line", "content").repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(_similar_lines, "a bigint, b bigint")
@@ -229,7 +321,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     owners = classes.select("line", "root").join(kept, "root").select("line", "kept")
     again = lines.select("doc", "doc_id", "number", "line").join(owners, "line").where(place != F.col("kept"))
     found = stored(again.groupBy("doc").agg(F.collect_set("number").alias("numbers")), "repeated_lines")
-    discard(lines, groups, asked)
+    discard(lines, sketched, asked, groups, near)
     return found
 
 
@@ -242,12 +334,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     or NULL before stays. ``n_chars``, where there is one, is the new length.
     Rows that repeat both doc_id and text count as one document and stay alike.
     """
-    found = broadcast_if_small(repeated_lines(docs)).select(F.col("doc").alias("_doc"), F.col("numbers").alias("_numbers"))
-    joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(found, "_doc", "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_numbers", i))
-    text = F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    left = joined.withColumn("text", text).where(F.col("_numbers").isNull() | (F.length(F.trim(F.translate("text", "\n\r\t", ""))) > 0))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(dict(docs.dtypes)["n_chars"])
-        left = left.withColumn("n_chars", F.when(F.col("_numbers").isNull(), F.col("n_chars")).otherwise(length))
-    return left.select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc"))
+    joined = rows.join(broadcast_if_small(repeated_lines(docs)), "doc", "left")
+    kept = F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.array_contains("numbers", i))
+    whole = F.col("numbers").isNull()
+    joined = joined.withColumn("text", F.when(whole, F.col("row.text")).otherwise(F.array_join(kept, "\n")))
+    left = joined.where(whole | (F.length(F.trim(F.translate("text", "\n\r\t", ""))) > 0))
+    columns = {name: F.col("row").getField(name) for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(whole, columns["n_chars"]).otherwise(length)
+    return left.select(*(column.alias(name) for name, column in columns.items()))

@@ -133,4 +133,4 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     """
     kept = near_duplicates(docs, shingle_words, radius).where("doc_id = component_id").select("doc_id").distinct()
     named = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    return named.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns)).unionByName(docs.where(F.col("doc_id").isNull()))

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -80,6 +81,14 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 140)}
 
 
+def test_components_around_busy_nodes(spark, monkeypatch):
+    monkeypatch.setattr("airlens.llm.components._FEW_LINKS", 3)
+    monkeypatch.setattr("airlens.llm.components._PARTS", 4)
+    links = [(500, i) for i in range(10, 60)] + [(5, i) for i in range(100, 150)] + [(149, 500), (700, 701)]
+    found = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    assert found == {n: 700 if n >= 700 else 5 for link in links for n in link}
+
+
 def test_covering_masks_miss_no_pair_within_the_radius():
     draw = random.Random(3)
     for _ in range(3000):
@@ -120,6 +129,24 @@ def test_one_of_each_group_of_similar_lines_stays(docs):
     assert {r.doc_id: r.text or "" for r in found.collect()} == expected
 
 
+def test_columns_named_like_those_of_the_operators_stay(docs):
+    named = docs.where("doc_id < 12").selectExpr(
+        "doc_id", "text", "bucket AS doc", "bucket AS _doc", "bucket AS numbers", "bucket AS row", "bucket AS `a.b`", "bucket AS `fingerprint`"
+    )
+    for operator in (lines.drop_repeated_lines, simhash.keep_one_of_each):
+        found = operator(named)
+        assert found.columns == named.columns
+        assert {tuple(r[2:]) for r in found.collect()} == {(1,) * 6}
+
+
+def test_frequent_lines_are_signed_once_in_a_task():
+    texts = pa.record_batch({"doc": [1, 2], "doc_id": [1, 2], "text": ["one line\nother line", " one line \n\none line"]})
+    (found,) = lines._signed_lines(iter([texts]))
+    assert found["number"].to_pylist() == [0, 1, 0, 2]
+    assert [len(bands) for bands in found["bands"].to_pylist()] == [lines.BANDS, lines.BANDS, 0, 0]
+    assert [sketch is None for sketch in found["sketch"].to_pylist()] == [False, False, True, True]
+
+
 def test_languages_are_told_apart(spark):
     # Made up: two languages that share letters but not syllables.
     draw = random.Random(4)

@@ -191,3 +191,24 @@ def silent_stations(catalog: DataFrame, as_of: Column, max_silent_days: int = DE
             F.timestamp_diff("SECOND", F.col("last_seen"), as_of).cast("double") / F.lit(86400.0)
         ).cast("long").alias("days_silent"),
     )
+
+
+def station_failover(catalog: DataFrame, cities: DataFrame, live_since: str) -> DataFrame:
+    """What to poll for each city: its station while that is live, else the nearest live one.
+
+    A station is live if it measures PM2.5 and was seen at or after
+    ``live_since``. Cities without a live station nearby get action ``none`` and
+    no station. Every row of ``cities`` gives one row.
+    """
+    live = active_stations(catalog.where("measures_pm25"), live_since).select("location_id", F.lit(True).alias("live"))
+    nearest = discover_stations(catalog, cities, limit=1, active_since=live_since).select(
+        "city", F.col("location_id").alias("nearest_id"), "distance_m"
+    )
+    action = F.when(F.col("live"), "keep").when(F.col("nearest_id").isNotNull(), "switch").otherwise("none")
+    return cities.join(live, "location_id", "left").join(nearest, "city", "left").select(
+        "city",
+        F.col("location_id").alias("current_location_id"),
+        action.alias("action"),
+        F.when(F.col("live"), F.col("location_id")).otherwise(F.col("nearest_id")).alias("new_location_id"),
+        F.when(F.col("live").isNull(), F.col("distance_m")).alias("distance_m"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators import weather_forecast as WF
 from airlens.operators.daily import city_pollution_trends
+from airlens.operators.expected import weather_adjusted
 from airlens.operators.weather import pollution_weather_correlation
 from airlens.sources.store import RunStore, new_run_id
 from airlens.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table
@@ -42,3 +43,10 @@ def stored_model(store: RunStore) -> WF.Model:
 def weather_forecast_in_new_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast every tested day with a model stored in the shared folder."""
     return weather_forecast_next_day(spark, tables_dir, new_run_dir(spark, "weather_forecast")).read_latest(FORECASTS)
+
+
+def weather_adjusted_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every city-day's PM2.5 beside what its weather would lead one to expect in that city."""
+    ensure_checkpoint_dir(spark)
+    trends = city_pollution_trends(read_table(spark, tables_dir, "raw_air_quality"))
+    return weather_adjusted(pollution_weather_correlation(trends, read_table(spark, tables_dir, "raw_weather")).checkpoint())

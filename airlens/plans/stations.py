@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +61,27 @@ def silent_stations(
     catalog = S.station_catalog(pages)
     when = F.lit(as_of).cast("timestamp_ntz") if as_of else pages.agg(F.max("fetched_at")).scalar()
     return S.silent_stations(catalog, when, max_silent_days)
+
+
+def station_failover(
+    spark: SparkSession, tables_dir: str, as_of: str | None = None, max_silent_days: int = S.DEFAULT_MAX_SILENT_DAYS
+) -> DataFrame:
+    """Choose a live station for every city whose own has gone silent, and store the cities that poll it.
+
+    ``as_of`` is a UTC time, by default that of the latest fetched listing page.
+    The choices and the updated table ``cities`` are committed together; a city
+    for which no live station is found keeps the one it has.
+    """
+    pages, cities = read_table(spark, tables_dir, "station_listings"), read_table(spark, tables_dir, "cities")
+    store = build_station_catalog(spark, tables_dir, new_run_dir(spark, "station_failover"))
+    now = F.lit(as_of).cast("timestamp_ntz") if as_of else F.max("fetched_at")
+    since = pages.agg(now.alias("now")).first().now
+    live_since = str(since - timedelta(days=max_silent_days)) if since else "9999-12-31"
+    run_id = new_run_id()
+    store.write(S.station_failover(store.read_latest("station_catalog"), cities, live_since), "station_failover", run_id)
+    chosen = store.read_runs("station_failover", [run_id])
+    new_ids = chosen.where("action = 'switch'").select("city", "new_location_id").distinct()
+    updated = cities.join(new_ids, "city", "left").withColumn("location_id", F.coalesce("new_location_id", "location_id"))
+    store.write(updated.select(*cities.columns), "cities", run_id)
+    store.commit(run_id, {table: store.read_runs(table, [run_id]).count() for table in ("station_failover", "cities")})
+    return store.read_latest("station_failover")

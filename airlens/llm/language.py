@@ -9,10 +9,10 @@ normalised by the information of a pointer into its sample, wins.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +21,10 @@ from airlens.llm.bpe import Known
 UNKNOWN = "und"
 #: Characters of labelled text that each language is learned from, at most.
 SAMPLE_CHARS = 30_000
-_WORD = re.compile(r"[^\W\d_]{1,40}")
+#: A word is a run of letters and the marks that belong to them, such as vowel signs.
+_WORD = regex.compile(r"[\p{L}\p{M}]+")
+#: Longer words, as in scripts without spaces, hardly occur twice and aren't remembered.
+_REMEMBERED_CHARS = 40
 _BITS = 48
 
 
@@ -100,7 +103,7 @@ class Identifier:
         words = _letters(text or "")
         if not self.languages or not any(map(str.isalpha, words)) and not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
-        total = sum(map(self._known.__getitem__, words))
+        total = sum(self._known[word] if len(word) <= _REMEMBERED_CHARS else self._counts(word) for word in words)
         bits = [((total >> _BITS * i) & ((1 << _BITS) - 1)) * b for i, b in enumerate(self._bits)]
         best = min(range(len(bits)), key=bits.__getitem__)
         others = [b for i, b in enumerate(bits) if i != best]

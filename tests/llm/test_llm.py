@@ -180,6 +180,16 @@ def test_documents_stay_where_no_language_was_learned(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "some words", "und"), (4, "é", "und")]
 
 
+def test_words_are_parsed_whole():
+    """Vowel signs belong to their word, and a word of any length is one word."""
+    assert language._letters("हिन्दी में, 2 Café") == ["हिन्दी", "में", "café"]
+    known = "abcdefgh" * 20
+    identifier = language.Identifier((("x", known), ("y", "hgfedcba" * 20)))
+    assert language._letters(known) == [known]
+    assert identifier.identify(known)[0] == "x"
+    assert identifier._counts(known) & ((1 << language._BITS) - 1) == 1
+
+
 def test_phrases_are_longest_matches():
     text = "abracadabra banana bandana"
     automaton = language.SuffixAutomaton(text)

@@ -85,6 +85,7 @@ STATION_DOC = T.StructType([
             T.StructField("parameter", T.StructType([
                 T.StructField("id", T.LongType()),
                 T.StructField("name", T.StringType()),
+                T.StructField("units", T.StringType()),
             ])),
         ]))),
     ]))),

@@ -21,6 +21,9 @@ NULL_TOKEN = "\\N"
 TERMINATOR = "\\."
 HEADER_PATTERN = r"^COPY\s+(?:[A-Za-z_][A-Za-z0-9_]*\.)?([A-Za-z_][A-Za-z0-9_]*)\s*\((.*)\)\s+FROM\s+stdin;\s*$"
 
+# Spark also reads a bare year or month as a time; an export always writes the whole date.
+WHOLE_DATE = r"^\s*[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}"
+
 SNAPSHOT_TABLES = {"raw_air_quality": RAW_AIR_QUALITY, "raw_weather": RAW_WEATHER}
 OUTCOME_COLUMNS = ["line_no", "table_name", "loaded", "id", "city"]
 
@@ -36,6 +39,8 @@ def _typed(fields: Column, schema: T.StructType) -> tuple[Column, Column]:
     for i, f in enumerate(schema.fields):
         text = _field(fields, i)
         value = text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)
+        if isinstance(f.dataType, T.TimestampNTZType):
+            value = F.when(text.rlike(WHOLE_DATE), value)
         typed.append(value.alias(f.name))
         ok = ok & (text.isNull() | value.isNotNull())
     return F.struct(*typed), ok

@@ -26,6 +26,7 @@ def test_snapshot_sections_types_and_rejects(spark, tmp_path):
         "2\t\\N\t7\t\\N\t2026-01-01 02:06:16\t2026-01-01 03:00:00",
         "3\tAlpha\t7\tabc\t2026-01-01 02:06:16\t2026-01-01 03:00:00",
         "4\tAlpha\t7\t1.0",
+        "5\tAlpha\t7\t1.0\t2026\t2026-01-01 03:00:00",
         "\\.",
         "not inside any section",
         "COPY public.raw_weather (id, city, temperature, humidity, wind_speed, weather_description, recorded_at, inserted_at) FROM stdin;",
@@ -40,13 +41,14 @@ def test_snapshot_sections_types_and_rejects(spark, tmp_path):
         5: ("raw_air_quality", True, 2, None),
         6: ("raw_air_quality", False, None, None),
         7: ("raw_air_quality", False, None, None),
-        11: ("raw_weather", True, 9, "Beta"),
+        8: ("raw_air_quality", False, None, None),
+        12: ("raw_weather", True, 9, "Beta"),
     }
     air = store.read_latest("raw_air_quality")
     assert air.schema == RAW_AIR_QUALITY
     assert air.count() == 2
     assert store.read_latest("raw_weather").schema == RAW_WEATHER
-    assert {r.line_no for r in store.read_latest("snapshot_rejects").collect()} == {6, 7}
+    assert {r.line_no for r in store.read_latest("snapshot_rejects").collect()} == {6, 7, 8}
 
 
 def test_copy_twice_appends_again(spark, data_root, tmp_path):

@@ -15,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.components import components
-from airlens.llm.tables import broadcast_if_small, discard, key_groups, stored, whole_groups
+from airlens.llm.tables import broadcast_if_small, discard, stored, whole_groups
 
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
@@ -250,37 +251,69 @@ def shingle_bits(codes: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+def _similar_pairs(contents: pa.Array, firsts: np.ndarray) -> np.ndarray:
+    """Which lines of ``firsts`` are similar to the line that follows them."""
+    similar = np.zeros(len(firsts), bool)
+    lengths = pc.utf8_length(contents).to_numpy()
+    # Long lines take few pairs at once.
+    parts = np.cumsum(lengths[firsts] + lengths[firsts + 1]) // _CHARS_AT_ONCE
+    for at in np.split(np.arange(len(firsts)), np.flatnonzero(np.diff(parts)) + 1):
+        codes = shingle_codes(contents.take(pa.array(np.stack([firsts[at], firsts[at] + 1], 1).ravel())).to_pylist())
+        for pair, one, other in zip(at, codes[::2], codes[1::2]):
+            both = np.concatenate([one, other])
+            both.sort()
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            similar[pair] = shared >= SIMILARITY * (len(both) - shared)
+    return similar
+
+
+def _similar_in_group(contents: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
+    """Places of the members and of the first member of every cluster in one group; members of one come in steps."""
+    codes = shingle_codes(contents.to_pylist())
+    sizes = np.array([len(c) for c in codes])
+    bits = shingle_bits(codes, sizes)
+    left = np.arange(len(codes))
+    while len(left) > 1:
+        root, left = int(left[0]), left[1:]
+        reached = [root]
+        while reached and len(left):
+            at = reached.pop()
+            # Similar sets differ in a ninth of their joint size at most.
+            most = (sizes[left] + sizes[at]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+            near = np.bitwise_count(bits[left] ^ bits[at]).sum(1) <= most
+            for start in range(0, len(left), _LINES_AT_ONCE):
+                part = near[start : start + _LINES_AT_ONCE]
+                if part.any():
+                    asked = left[start : start + _LINES_AT_ONCE][part]
+                    others = np.concatenate([codes[i] for i in asked])
+                    places = np.minimum(np.searchsorted(codes[at], others), sizes[at] - 1)
+                    shared = np.add.reduceat(codes[at][places] == others, np.cumsum(sizes[asked]) - sizes[asked], dtype=np.int64)
+                    part[part] = shared >= SIMILARITY * (sizes[asked] + sizes[at] - shared)
+            if near.any():
+                reached += left[near].tolist()
+                yield left[near], root
+                left = left[~near]
+
+
 def _similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (member, first member) of every cluster in a group that steps of sufficient similarity connect."""
-    for group in key_groups(batches, "bucket"):
-        codes = shingle_codes(group["content"].to_pylist())
-        sizes = np.array([len(c) for c in codes])
-        bits = shingle_bits(codes, sizes)
-        left, members, roots = np.arange(len(codes)), [], []
-        while len(left) > 1:
-            root, left = int(left[0]), left[1:]
-            reached = [root]
-            while reached and len(left):
-                at = reached.pop()
-                # Similar sets differ in a ninth of their joint size at most.
-                most = (sizes[left] + sizes[at]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
-                near = np.bitwise_count(bits[left] ^ bits[at]).sum(1) <= most
-                for start in range(0, len(left), _LINES_AT_ONCE):
-                    part = near[start : start + _LINES_AT_ONCE]
-                    if part.any():
-                        asked = left[start : start + _LINES_AT_ONCE][part]
-                        others = np.concatenate([codes[i] for i in asked])
-                        places = np.minimum(np.searchsorted(codes[at], others), sizes[at] - 1)
-                        shared = np.add.reduceat(codes[at][places] == others, np.cumsum(sizes[asked]) - sizes[asked], dtype=np.int64)
-                        part[part] = shared >= SIMILARITY * (sizes[asked] + sizes[at] - shared)
-                if near.any():
-                    reached += left[near].tolist()
-                    members.append(left[near])
-                    roots += [root] * len(members[-1])
-                    left = left[~near]
-        if roots:
-            lines = group["line"].to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(lines[np.concatenate(members)]), pa.array(lines[roots])], ["a", "b"])
+    """Links (member, first member) of every cluster in a group that steps of sufficient similarity connect.
+
+    Most groups are pairs; these need no bits and no search.
+    """
+    for whole in whole_groups(batches, "bucket"):
+        keys, names = whole["bucket"].to_numpy(), whole["line"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        pairs = starts[sizes == 2]
+        if len(pairs):
+            pairs = pairs[_similar_pairs(whole["content"], pairs)]
+        members, roots = [pairs + 1], [pairs]
+        for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+            for found, root in _similar_in_group(whole["content"].slice(start, size)):
+                members.append(start + found)
+                roots.append(np.full(len(found), start + root))
+        links = [pa.array(names[np.concatenate(places)]) for places in (members, roots)]
+        yield pa.RecordBatch.from_arrays(links, ["a", "b"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

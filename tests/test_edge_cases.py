@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airlens.operators import daily as D
@@ -144,6 +146,20 @@ def test_join_needs_the_same_day(spark):
     assert sides == {("A", "air_only"), ("A", "weather_only")}
 
 
+def test_readings_among_very_many_observations(spark):
+    """A city with 60,000 readings and as many observations around one midnight: time must not grow with their product."""
+    def at(shift: float) -> Column:
+        return F.timestamp_add("MILLISECOND", F.col("id") * 50 + shift, F.lit("2026-06-01 23:30:00").cast("timestamp_ntz")).alias("recorded_at")
+
+    rows = spark.range(60_000)
+    weather = rows.select("id", F.lit("A").alias("city"), at(0), *(F.col("id").alias(c) for c in ("temperature", "humidity", "wind_speed")))
+    air = rows.select("id", F.lit("A").alias("city"), at(25), F.lit(1).alias("value"))
+    begun = time.monotonic()
+    found = W.readings_with_weather(air, weather).where("weather_id = id AND temperature = id").count()
+    assert found == 60_000
+    assert time.monotonic() - begun < 60
+
+
 def test_rounding_rules(spark):
     weather = weather_raw(spark, [("A", 0, 0.125, 0.125, 0.125)])
     row = D.daily_weather(weather).first()

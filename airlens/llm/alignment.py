@@ -1,61 +1,41 @@
 """Token alignment of two tokenizers over the same texts.
 
-Each text is tokenised whole by both. Where both put a token end before a
-token that begins with a space, the text can be cut: these anchors split it
-into windows of few tokens, whose alignment depends on their ids alone. Most
-windows are words that came up before, so their alignment is looked up by ids.
+Each text is tokenised whole by both. Where a token of each ends at the same
+byte, the text can be cut: what lies between two such ends is a window, which
+mostly holds one token of each.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.packing import byte_level_encoding, byte_level_ids
 
-_KNOWN_WINDOWS = 200_000
-_KNOWN_BYTES = 128
+_KNOWN_WINDOWS = 100_000
 _OUT_BYTES = 16 << 20
+_PORTION = 8 << 20
 
 
 class Windows(dict):
-    """Alignments of windows by their packed ids, worked out once; forgets all when it is full.
+    """Windows of one token on each side in readable form, by packed pair; forgets all when it is full."""
 
-    A value holds the groups in readable form and the packed pairs of tokens
-    that end together.
-    """
+    def __init__(self, size: int):
+        self._size = size
 
-    def __init__(self, left: list[bytes], right: list[bytes]):
-        self._sizes = [len(t) for t in left], [len(t) for t in right]
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        left, right = memoryview(key[0]).cast("I").tolist(), memoryview(key[1]).cast("I").tolist()
-        left_sizes, right_sizes = self._sizes
-        groups, pairs = [], array("q")
-        first = j = first_right = end = right_end = 0
-        for i, a in enumerate(left, 1):
-            end += left_sizes[a]
-            while right_end < end:
-                b = right[j]
-                right_end += right_sizes[b]
-                j += 1
-            if right_end == end:
-                one = i - first == j - first_right == 1
-                groups.append(f"{a}|{b}" if one else f"{str(left[first:i])[1:-1]}|{str(right[first_right:j])[1:-1]}")
-                pairs.append(a * len(right_sizes) + b)
-                first, first_right = i, j
-        value = ";".join(groups).replace(" ", ""), pairs.tobytes()
-        if len(key[0]) + len(key[1]) <= _KNOWN_BYTES:
-            if len(self) >= _KNOWN_WINDOWS:
-                self.clear()
-            self[key] = value
+    def __missing__(self, pair: int) -> str:
+        if len(self) >= _KNOWN_WINDOWS:
+            self.clear()
+        left, right = divmod(pair, self._size)
+        self[pair] = value = f"{left}|{right}"
         return value
 
 
@@ -67,11 +47,10 @@ class Aligner:
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=pieces)
         encoding = byte_level_encoding(vocabulary)
         special = {encoding.encode_single_token(t) for t in encoding.special_tokens_set}
-        self._left = [b"" if i in special else encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
+        left = [b"" if i in special else encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
         self._right = [self._octets(i) for i in range(len(self._pieces))]
-        self._sizes = [np.array([len(t) for t in side]) for side in (self._left, self._right)]
-        self._marked = [np.array([t.startswith(b" ") for t in side]) for side in (self._left, self._right)]
-        self._known = Windows(self._left, self._right)
+        self._sizes = [np.array([len(t) for t in side]) for side in (left, self._right)]
+        self._known = Windows(len(self._right))
 
     def _octets(self, piece: int) -> bytes:
         text = self._pieces.id_to_piece(piece)
@@ -83,17 +62,20 @@ class Aligner:
         # Byte-level tokens always spell their text, pieces don't where the model changes it.
         if not text or b"".join(map(self._right.__getitem__, found)) != (whole := " " + text).encode():
             return 0, 0, "", b""
-        left, right = byte_level_ids(whole, self._vocabulary), np.array(found, "<u4")
-        starts = [np.cumsum(sizes[ids]) - sizes[ids] for sizes, ids in zip(self._sizes, (left, right))]
-        anchors = np.intersect1d(
-            *(at[marked[ids]] for at, marked, ids in zip(starts, self._marked, (left, right))), assume_unique=True
-        )
-        keys = []
-        for at, ids in zip(starts, (left, right)):
-            packed, cuts = ids.astype("<u4").tobytes(), [*(4 * np.searchsorted(at, anchors)).tolist(), 4 * len(ids)]
-            keys.append([packed[a:b] for a, b in zip(cuts, cuts[1:])])
-        groups, pairs = zip(*map(self._known.__getitem__, zip(*keys)))
-        return len(left), len(right), ";".join(groups), b"".join(pairs)
+        left, right = byte_level_ids(whole, self._vocabulary).astype(np.int64), np.array(found)
+        ends = [np.cumsum(sizes[ids]) for sizes, ids in zip(self._sizes, (left, right))]
+        at = np.searchsorted(ends[0], ends[1])
+        last_right = np.flatnonzero(ends[0][at] == ends[1])
+        last_left = at[last_right]
+        pairs = left[last_left] * len(self._right) + right[last_right]
+        groups = list(map(self._known.__getitem__, pairs.tolist()))
+        first_left, first_right = (np.r_[0, last[:-1] + 1] for last in (last_left, last_right))
+        several = np.flatnonzero((first_left < last_left) | (first_right < last_right))
+        ids = left.tolist()
+        bounds = (cuts[several].tolist() for cuts in (first_left, last_left + 1, first_right, last_right + 1))
+        for i, a, b, c, d in zip(several.tolist(), *bounds):
+            groups[i] = f"{str(ids[a:b])[1:-1]}|{str(found[c:d])[1:-1]}".replace(" ", "")
+        return len(left), len(right), ";".join(groups), pairs.astype("<i8").tobytes()
 
 
 @lru_cache
@@ -143,11 +125,20 @@ def align(docs: DataFrame, vocabulary: str, pieces: str) -> DataFrame:
     )
 
 
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of batches in parts with few ``pairs``, as a batch of long documents holds very many."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["pairs"]).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // _PORTION)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(ends)]):
+            yield batch.slice(start, end - start)
+
+
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """How often each pair of tokens ends together in all of ``aligned(pairs)``: columns (pair, n)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = np.frombuffer(b"".join(batch["pairs"].to_pylist()), "<i8")
             pairs, n = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
@@ -176,7 +167,7 @@ def score_links(aligned: DataFrame, pieces: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = table.value
-        for batch in batches:
+        for batch in portions(batches):
             packed = batch["pairs"].to_pylist()
             ends = np.cumsum([0, *(len(p) // 8 for p in packed)])
             places = np.searchsorted(pairs, np.frombuffer(b"".join(packed), "<i8"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -70,6 +72,27 @@ def test_windows_are_forgotten_when_there_are_many(monkeypatch):
     assert [found.align(t or "")[:3] for t in TEXTS] == [r[:3] for r in plain(TEXTS)]
 
 
+def test_texts_of_ever_new_words_need_no_more_memory():
+    found = alignment.Aligner(BYTES, PIECES)
+    draw = random.Random(3)
+    syllables = ["an", "er", "ing", "on", "th", "wh", "ea", "ti", "re", "in", "ou", "st"]
+    tracemalloc.start()
+    for _ in range(100):
+        found.align(" ".join("".join(draw.choices(syllables, k=6)) for _ in range(500)))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 4 << 20
+
+
+def test_batches_of_long_documents_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(alignment, "_PORTION", 100)
+    pairs = [b"", b"a" * 48, b"b" * 48, b"c" * 48, b"", b"d" * 1000, b"", b"e" * 8]
+    batch = pa.RecordBatch.from_pydict({"pairs": pa.array(pairs, pa.binary())})
+    parts = [p["pairs"].to_pylist() for p in alignment.portions([batch.slice(0, 0), batch])]
+    assert [p for part in parts for p in part] == pairs
+    assert all(sum(map(len, part[1:])) <= 100 for part in parts)
+
+
 def test_no_rows(spark):
     empty = alignment.align(spark.createDataFrame([], "text string, doc_id long, pairs int"), BYTES, PIECES)
     assert alignment.score_links(empty, PIECES).collect() == []
